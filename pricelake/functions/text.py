@@ -32,8 +32,13 @@ MISSING_TOKENS = (
     "null",
 )
 
-# Leading and trailing Unicode white space (tabs and no-break spaces included).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters (tab, line breaks, space, no-break spaces, the
+# U+2000-U+200A spaces, separators and ideographic space), stripped from both ends.
+UNICODE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 # A name made of letters and single spaces can use the fast built-in initcap.
 _PLAIN_WORDS = r"^\p{L}+( \p{L}+)*$"
 # Runs of letters and runs of anything else, in order.
@@ -51,8 +56,8 @@ def null_if_missing(c: Column) -> Column:
 
 
 def strip_space(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space (``str.strip`` semantics)."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space (a character-set trim, no regex)."""
+    return F.btrim(c, F.lit(UNICODE_SPACE))
 
 
 def title_case(c: Column) -> Column:

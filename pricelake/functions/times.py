@@ -24,12 +24,11 @@ ISO_UTC_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'+00:00'"
 BATCH_FORMAT = "yyyyMMdd_HHmmss"
 
 
-def _group(c: Column, i: int) -> Column:
-    return F.regexp_extract(c, ISO_TIME, i)
+_OFFSET = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
 
 
-def _int_or(c: Column, default: int) -> Column:
-    return F.when(c == "", F.lit(default)).otherwise(c.try_cast("int"))
+def _num(c: Column, pos: int, length: int) -> Column:
+    return F.substring(c, pos, length).try_cast("int")
 
 
 def parse_market_time(c: Column) -> Column:
@@ -37,23 +36,30 @@ def parse_market_time(c: Column) -> Column:
 
     A missing time means midnight, a missing offset means UTC. The result is rounded to
     the nearest whole second, halves up. Impossible dates and times give null.
+
+    One pattern match validates the text; the fields then sit at fixed positions (the
+    date at 1-10, hours at 12, minutes at 15, seconds at 18 when position 17 is ':'), so
+    only the variable-length offset needs a second match.
     """
-    ok = c.rlike(ISO_TIME)
+    has_time = F.substring(c, 11, 1).isin("T", " ")
+    has_seconds = has_time & (F.substring(c, 17, 1) == ":")
+    dot = F.instr(c, ".")
     wall = F.try_make_timestamp_ntz(
-        _group(c, 1).try_cast("int"),
-        _group(c, 2).try_cast("int"),
-        _group(c, 3).try_cast("int"),
-        _int_or(_group(c, 4), 0),
-        _int_or(_group(c, 5), 0),
-        _int_or(_group(c, 6), 0).cast("decimal(8,6)"),
+        _num(c, 1, 4),
+        _num(c, 6, 2),
+        _num(c, 9, 2),
+        F.when(has_time, _num(c, 12, 2)).otherwise(0),
+        F.when(has_time, _num(c, 15, 2)).otherwise(0),
+        F.when(has_seconds, _num(c, 18, 2)).otherwise(0).cast("decimal(8,6)"),
     )
     # A fraction of a second rounds up exactly when its first digit is 5 or more.
-    round_up = F.when(F.substring(_group(c, 7), 1, 1) >= F.lit("5"), 1).otherwise(0)
-    sign = F.when(_group(c, 9) == "-", -1).otherwise(1)
-    offset = sign * (_int_or(_group(c, 10), 0) * 3600 + _int_or(_group(c, 11), 0) * 60)
-    valid_offset = (_int_or(_group(c, 10), 0) < 24) & (_int_or(_group(c, 11), 0) < 60)
-    shifted = F.timestamp_add("SECOND", round_up - offset, wall)
-    return F.when(ok & valid_offset, shifted)
+    round_up = F.when((dot > 0) & (F.substring(c, dot + 1, 1) >= F.lit("5")), 1).otherwise(0)
+    offset = F.regexp_extract(c, _OFFSET, 1)
+    off_h = F.when(F.length(offset) >= 5, F.substring(offset, 2, 2).try_cast("int")).otherwise(0)
+    off_m = F.when(F.length(offset) >= 5, F.substring(offset, -2, 2).try_cast("int")).otherwise(0)
+    sign = F.when(F.substring(offset, 1, 1) == "-", -1).otherwise(1)
+    shift = round_up - sign * (off_h * 3600 + off_m * 60)
+    return F.when(c.rlike(ISO_TIME) & (off_h < 24) & (off_m < 60), F.timestamp_add("SECOND", shift, wall))
 
 
 def whole_hours_between(start: Column, end: Column) -> Column:

@@ -17,10 +17,13 @@ from pricelake.operators import analytics as A
 from pricelake.operators import gold as G
 from pricelake.operators import quality as Q
 from pricelake.operators import silver as S
+from pricelake.operators import quotes as QT
 from pricelake.operators import stats as ST
 from pricelake.plans import load as L
+from pricelake.plans import refresh as R
 from pricelake.plans.warehouse import Warehouse
-from pricelake.sources.tables import read_table, table_path
+from pricelake.sources import snapshots as SN
+from pricelake.sources.tables import read_bars, read_table, table_path
 
 # Default run clock of the reports: the end of the landed data's span.
 DEFAULT_AS_OF = dt.datetime(2026, 12, 1, 0, 0, 0)
@@ -359,3 +362,98 @@ def correlation_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     _prep(spark)
     session.shared_dir(spark)
     return ST.correlation_clusters(ST.price_correlation(_history(spark, tables_dir)))
+
+
+# ---- Bars and quotes ------------------------------------------------------------------
+
+
+def _bars(spark, tables_dir) -> DataFrame:
+    return read_bars(spark, tables_dir)
+
+
+def _catalog(spark, tables_dir) -> DataFrame:
+    return read_table(spark, tables_dir, "commodity_catalog")
+
+
+def bars_ingest(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    _prep(spark)
+    return QT.bars_ingest(_bars(spark, tables_dir), _as_of(as_of))
+
+
+def ticker_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _prep(spark)
+    return QT.ticker_lookup(_bars(spark, tables_dir), _catalog(spark, tables_dir))
+
+
+def catalog_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _prep(spark)
+    return Q.catalog_coverage(_catalog(spark, tables_dir), read_table(spark, tables_dir, "price_bars"))
+
+
+def bars_unpivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars reshaped wide (one column per field and ticker) and back to long rows.
+
+    The ticker list is the distinct tickers of the feed, one small collected column.
+    """
+    _prep(spark)
+    bars = _bars(spark, tables_dir)
+    tickers = [r[0] for r in bars.select("ticker").distinct().orderBy("ticker").collect()]
+    return QT.bars_unpivot(QT.bars_wide(bars, tickers))
+
+
+def quote_snapshot(spark: SparkSession, tables_dir: str, as_of=None, label: str = QT.DEFAULT_LABEL) -> DataFrame:
+    """Quote every catalog instrument; land the Bronze snapshot and the report."""
+    _prep(spark)
+    out = session.new_run_dir(spark, "quotes")
+    return R.run_quotes(spark, _bars(spark, tables_dir), _catalog(spark, tables_dir), out, as_of or DEFAULT_AS_OF, label)
+
+
+def quote_report(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    _prep(spark)
+    quotes = QT.quote_snapshot(_bars(spark, tables_dir), _catalog(spark, tables_dir), _as_of(as_of))
+    return QT.quote_report(quotes)
+
+
+def watchlist_quotes(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    _prep(spark)
+    quotes = QT.quote_snapshot(_bars(spark, tables_dir), _catalog(spark, tables_dir), _as_of(as_of))
+    return QT.watchlist_quotes(QT.quote_report(quotes))
+
+
+# ---- Bronze landing and files ---------------------------------------------------------
+
+
+def bronze_append(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Append the landed rows to a Bronze table partitioned by batch and return it."""
+    _prep(spark)
+    wh = Warehouse(spark, session.new_run_dir(spark, "bronze"))
+    wh.setup()
+    L.land_bronze(wh, _bronze(spark, tables_dir), as_of or DEFAULT_AS_OF)
+    return wh.table("bronze_commodity_prices").select(
+        "ingest_seq", "batch_id", "commodity_name", "price_usd", "timestamp", "source", "ingested_at"
+    )
+
+
+def bronze_csv_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write Bronze as header CSV files and read them back with the declared schema."""
+    _prep(spark)
+    path = session.new_run_dir(spark, "bronze-csv") + "/bronze_prices"
+    cols = ["ingest_seq", "batch_id", "commodity_name", "price_usd", "timestamp", "source"]
+    SN.write_csv(_bronze(spark, tables_dir).select(*cols), path)
+    return SN.read_bronze_csv(spark, path)
+
+
+def latest_snapshot_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _prep(spark)
+    return SN.latest_snapshot(_bronze(spark, tables_dir))
+
+
+def end_to_end_refresh(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Quote, land, clean, load, export and validate once over the landed tables."""
+    _prep(spark)
+    wh = _seeded_warehouse(spark, tables_dir, "refresh")
+    out = R.end_to_end_refresh(
+        spark, wh, _bars(spark, tables_dir), _catalog(spark, tables_dir), _bronze(spark, tables_dir),
+        as_of or DEFAULT_AS_OF,
+    )
+    return out["history"]
