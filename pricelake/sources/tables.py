@@ -18,8 +18,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Market bars with NaN prices turned into nulls (NaN would win ``max`` and pass ``> 0``)."""
-    bars = read_table(spark, tables_dir, "price_bars")
+    """Market bars with NaN prices turned into nulls."""
+    return nan_to_null(read_table(spark, tables_dir, "price_bars"))
+
+
+def nan_to_null(bars: DataFrame) -> DataFrame:
+    """Bar key and prices with NaN as null (NaN would win ``max`` and pass ``> 0``)."""
     return bars.select(
         "ticker",
         "bar_interval",
