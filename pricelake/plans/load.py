@@ -51,14 +51,16 @@ def land_bronze(wh: Warehouse, landed: DataFrame, as_of=None) -> None:
 def append_silver(wh: Warehouse, bronze: DataFrame, silver: DataFrame | None = None, as_of=None) -> bool:
     """Clean Bronze into Silver and write the rejects beside it.
 
-    Returns False, writing nothing, when no row survives cleaning.
+    Rows already stored (by arrival number) are not written again, so repeating a load
+    is harmless. Returns False, writing nothing, when no row survives cleaning.
     """
     silver = silver if silver is not None else silver_clean(bronze)
     if silver.isEmpty():
         return False
     stamped = silver.withColumns({"transformed_at": as_timestamp(as_of), "batch_date": batch_date()})
-    wh.replace_partitions("silver_commodity_prices", stamped)
-    wh.replace_partitions("silver_rejects", quarantine_rows(bronze).withColumn("batch_date", batch_date()))
+    keys = ["batch_date", "ingest_seq"]
+    wh.append_new("silver_commodity_prices", stamped, keys)
+    wh.append_new("silver_rejects", quarantine_rows(bronze).withColumn("batch_date", batch_date()), keys)
     return True
 
 
