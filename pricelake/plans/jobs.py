@@ -17,6 +17,7 @@ from pricelake.operators import analytics as A
 from pricelake.operators import gold as G
 from pricelake.operators import quality as Q
 from pricelake.operators import silver as S
+from pricelake.operators import quote_history as QH
 from pricelake.operators import quotes as QT
 from pricelake.operators import stats as ST
 from pricelake.plans import load as L
@@ -457,3 +458,16 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str, as_of=None) -> Data
         as_of or DEFAULT_AS_OF,
     )
     return out["history"]
+
+
+# Run grid of the quote history: every five minutes over the landed data's span.
+HISTORY_START = dt.datetime(2026, 9, 1, 0, 5, 0)
+HISTORY_END = dt.datetime(2026, 12, 1, 0, 0, 0)
+
+
+def quote_history(
+    spark: SparkSession, tables_dir: str, start=HISTORY_START, end=HISTORY_END, step_minutes: int = 5
+) -> DataFrame:
+    """Quotes as a five-minute refresh loop would have produced them over the whole span."""
+    _prep(spark)
+    return QH.quote_history(_bars(spark, tables_dir), _catalog(spark, tables_dir), start, end, step_minutes)

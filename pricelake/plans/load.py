@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.text import null_if_missing
 from pricelake.operators import gold as G
-from pricelake.operators.silver import quarantine_rows, silver_clean
+from pricelake.operators.silver import cleaned_rows, quarantine_rows, silver_clean
 from pricelake.plans.warehouse import Warehouse, batch_date, max_id
 
 RAW_FIELDS = ("commodity_name", "price_usd", "timestamp", "source")
@@ -54,9 +54,10 @@ def append_silver(wh: Warehouse, bronze: DataFrame, silver: DataFrame | None = N
     Rows already stored (by arrival number) are not written again, so repeating a load
     is harmless. Returns False, writing nothing, when no row survives cleaning.
     """
-    silver = silver if silver is not None else silver_clean(bronze)
-    if silver.isEmpty():
+    # Whether any row survives needs only the filtered scan, not the windowed Silver plan.
+    if cleaned_rows(bronze).isEmpty():
         return False
+    silver = silver if silver is not None else silver_clean(bronze)
     stamped = silver.withColumns({"transformed_at": as_timestamp(as_of), "batch_date": batch_date()})
     keys = ["batch_date", "ingest_seq"]
     wh.append_new("silver_commodity_prices", stamped, keys)
