@@ -119,26 +119,25 @@ def gold_snapshot(history: DataFrame) -> DataFrame:
 def gold_preview(history: DataFrame, rows: int = 5) -> DataFrame:
     """First rows of the time-ordered history with the total row count on each.
 
-    The first rows come from a distributed top-k; the count is a separate aggregate.
+    The first rows come from a distributed top-k; the count is a scalar subquery.
     """
     head = history.orderBy("full_timestamp", "commodity_name").limit(rows)
-    total = history.agg(F.count(F.lit(1)).alias("total_rows"))
+    total = history.agg(F.count(F.lit(1))).scalar()
     w = Window.orderBy("full_timestamp", "commodity_name")
-    numbered = head.select(
+    return head.select(
         F.row_number().over(w).cast("bigint").alias("position"),
         "commodity_name",
         F.col("full_timestamp").alias("timestamp"),
         "price_usd",
-    )
-    return numbered.join(F.broadcast(total), how="left").select(
-        "position", "commodity_name", "timestamp", "price_usd", "total_rows"
+        total.cast("bigint").alias("total_rows"),
     )
 
 
 def price_trend(history: DataFrame) -> DataFrame:
     """One time-ordered series per commodity: ``seq`` numbers its rows from 1.
 
-    Long-form rows, range-partitioned by (name, time) so each series is contiguous.
+    Long-form rows; each commodity is numbered hour by hour with running offsets, so a
+    long series is not one task.
     """
     return number_rows(
         history,
