@@ -104,17 +104,13 @@ def rebuild_gold(wh: Warehouse, silver: DataFrame) -> None:
     names = first.select("commodity_name").distinct()
     times = first.select("full_timestamp").distinct().select("full_timestamp", *G.time_parts())
     first_second = times.agg(F.min(F.unix_seconds(F.col("full_timestamp").cast("timestamp")))).first()[0]
-    G.numbered_names(names, 1).write.insertInto(wh.name("dim_commodity"), overwrite=True)
-    G.numbered_times(times, 1, first_second or 0).write.insertInto(wh.name("dim_time"), overwrite=True)
+    wh.replace_all("dim_commodity", G.numbered_names(names, 1))
+    wh.replace_all("dim_time", G.numbered_times(times, 1, first_second or 0))
     wh.refresh()
     pairs = G.resolve_ids(
         first, wh.spark.table(wh.name("dim_commodity")), wh.spark.table(wh.name("dim_time")), "inner"
     )
-    (
-        wh._ordered("fact_commodity_price", _numbered_dated_facts(pairs, 1))
-        .write.option("partitionOverwriteMode", "static")
-        .insertInto(wh.name("fact_commodity_price"), overwrite=True)
-    )
+    wh.replace_all("fact_commodity_price", _numbered_dated_facts(pairs, 1))
     wh.refresh()
 
 
