@@ -24,11 +24,13 @@ ISO_UTC_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'+00:00'"
 BATCH_FORMAT = "yyyyMMdd_HHmmss"
 
 
-_OFFSET = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
+def _digits(c: Column, pos, length: int) -> Column:
+    """Integer value of a fixed-width digit field, 0 when absent."""
+    return F.coalesce(F.substring(c, pos, length).try_cast("int"), F.lit(0))
 
 
-def _num(c: Column, pos: int, length: int) -> Column:
-    return F.substring(c, pos, length).try_cast("int")
+def _flag(condition: Column) -> Column:
+    return condition.cast("int")
 
 
 def parse_market_time(c: Column) -> Column:
@@ -37,29 +39,34 @@ def parse_market_time(c: Column) -> Column:
     A missing time means midnight, a missing offset means UTC. The result is rounded to
     the nearest whole second, halves up. Impossible dates and times give null.
 
-    One pattern match validates the text; the fields then sit at fixed positions (the
-    date at 1-10, hours at 12, minutes at 15, seconds at 18 when position 17 is ':'), so
-    only the variable-length offset needs a second match.
+    One pattern match validates the text. The fields then sit at known positions: the
+    date at 1-10, hours at 12, minutes at 15, seconds at 18 when position 17 is ':', and
+    the offset after the first '+' or '-' following the date. Every field is plain
+    arithmetic on those positions (absent fields multiply by 0), with no branches, so
+    Spark evaluates each shared piece once per row.
     """
-    has_time = F.substring(c, 11, 1).isin("T", " ")
-    has_seconds = has_time & (F.substring(c, 17, 1) == ":")
+    rest = F.substring(c, 11, 64)
+    has_time = _flag(F.substring(c, 11, 1).isin("T", " "))
+    has_seconds = has_time * _flag(F.substring(c, 17, 1) == ":")
+    plus, minus = F.instr(rest, "+"), F.instr(rest, "-")
+    sign_at = F.greatest(plus, minus)
+    has_offset = F.signum(sign_at).cast("int")
+    off_h = _digits(rest, sign_at + 1, 2) * has_offset
+    off_m = _digits(rest, F.lit(-2), 2) * has_offset
+    sign = F.lit(1) - F.lit(2) * F.signum(minus).cast("int")
     dot = F.instr(c, ".")
+    round_up = F.signum(dot).cast("int") * _flag(F.substring(c, dot + 1, 1) >= F.lit("5"))
     wall = F.try_make_timestamp_ntz(
-        _num(c, 1, 4),
-        _num(c, 6, 2),
-        _num(c, 9, 2),
-        F.when(has_time, _num(c, 12, 2)).otherwise(0),
-        F.when(has_time, _num(c, 15, 2)).otherwise(0),
-        F.when(has_seconds, _num(c, 18, 2)).otherwise(0).cast("decimal(8,6)"),
+        _digits(c, 1, 4),
+        _digits(c, 6, 2),
+        _digits(c, 9, 2),
+        _digits(c, 12, 2) * has_time,
+        _digits(c, 15, 2) * has_time,
+        (_digits(c, 18, 2) * has_seconds).cast("decimal(8,6)"),
     )
-    # A fraction of a second rounds up exactly when its first digit is 5 or more.
-    round_up = F.when((dot > 0) & (F.substring(c, dot + 1, 1) >= F.lit("5")), 1).otherwise(0)
-    offset = F.regexp_extract(c, _OFFSET, 1)
-    off_h = F.when(F.length(offset) >= 5, F.substring(offset, 2, 2).try_cast("int")).otherwise(0)
-    off_m = F.when(F.length(offset) >= 5, F.substring(offset, -2, 2).try_cast("int")).otherwise(0)
-    sign = F.when(F.substring(offset, 1, 1) == "-", -1).otherwise(1)
     shift = round_up - sign * (off_h * 3600 + off_m * 60)
-    return F.when(c.rlike(ISO_TIME) & (off_h < 24) & (off_m < 60), F.timestamp_add("SECOND", shift, wall))
+    ok = c.rlike(ISO_TIME) & (off_h < 24) & (off_m < 60)
+    return F.when(ok, F.timestamp_add("SECOND", shift, wall))
 
 
 def whole_hours_between(start: Column, end: Column) -> Column:

@@ -29,19 +29,27 @@ def classify(bronze: DataFrame) -> DataFrame:
     """Bronze rows with ``_price`` (double), ``_ts`` (UTC wall time) and ``reject_reason``.
 
     ``reject_reason`` is the first rule the row fails, or null for a row that reaches Silver.
+    The parsed values come out of a one-element ``inline``: each row is parsed exactly
+    once, and filters on the parsed values stay above the parse instead of being pushed
+    beneath it (which would parse every row again inside the filter).
     """
-    price = parse_number(F.col("price_usd"))
-    market = parse_market_time(F.col("timestamp"))
     missing = is_missing(F.col(REQUIRED[0]))
     for c in REQUIRED[1:]:
         missing = missing | is_missing(F.col(c))
+    parsed = F.struct(
+        parse_number(F.col("price_usd")).alias("_price"),
+        parse_market_time(F.col("timestamp")).alias("_ts"),
+        missing.alias("_missing"),
+    )
+    rows = bronze.select("*", F.inline(F.array(parsed)))
+    price = F.col("_price")
     reason = (
-        F.when(missing, F.lit(MISSING_FIELD))
+        F.when(F.col("_missing"), F.lit(MISSING_FIELD))
         .when(~is_storable_price(price), F.lit(BAD_PRICE))
         .when(price <= 0, F.lit(NON_POSITIVE_PRICE))
-        .when(market.isNull(), F.lit(BAD_TIMESTAMP))
+        .when(F.col("_ts").isNull(), F.lit(BAD_TIMESTAMP))
     )
-    return bronze.withColumns({"_price": price, "_ts": market, "reject_reason": reason})
+    return rows.withColumn("reject_reason", reason).drop("_missing")
 
 
 def cleaned_rows(bronze: DataFrame) -> DataFrame:

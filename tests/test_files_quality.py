@@ -74,3 +74,20 @@ def test_constraint_audit_finds_seeded_defects(spark):
         "fact_price_not_positive": 2,
     }
     assert Q.fact_orphans(dim_c, dim_t, fact).first().issues == 2
+
+
+def test_newest_snapshot_file_by_name(spark):
+    import os
+
+    folder = tempfile.mkdtemp(prefix="landing-")
+    # Made-up snapshot files; the newest by modification time is not the newest by name.
+    for name, rows in (
+        ("bronze_prices_20240101_100000.csv", "ingest_seq,batch_id,commodity_name,price_usd,timestamp,source\n2,b,Gold,2,2024-01-01,f\n"),
+        ("bronze_prices_20240101_090000.csv", "ingest_seq,batch_id,commodity_name,price_usd,timestamp,source\n1,a,Gold,1,2024-01-01,f\n"),
+        ("example.txt", "placeholder\n"),
+    ):
+        with open(os.path.join(folder, name), "w") as handle:
+            handle.write(rows)
+    picked = SN.read_newest_snapshot(spark, folder).collect()
+    assert [(r.ingest_seq, r.price_usd) for r in picked] == [(2, "2")]
+    assert SN.read_newest_snapshot(spark, tempfile.mkdtemp(prefix="empty-")) is None
