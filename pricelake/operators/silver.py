@@ -54,7 +54,12 @@ def classify(bronze: DataFrame) -> DataFrame:
 
 def cleaned_rows(bronze: DataFrame) -> DataFrame:
     """Surviving rows with Silver's columns (except the change) plus the double ``_price``."""
-    c = classify(bronze).where(F.col("reject_reason").isNull())
+    return cleaned_from(classify(bronze))
+
+
+def cleaned_from(classified: DataFrame) -> DataFrame:
+    """``cleaned_rows`` of rows that ``classify`` has already parsed."""
+    c = classified.where(F.col("reject_reason").isNull())
     return c.select(
         "ingest_seq",
         "batch_id",
@@ -66,7 +71,7 @@ def cleaned_rows(bronze: DataFrame) -> DataFrame:
         F.month("_ts").alias("month"),
         F.dayofmonth("_ts").alias("day"),
         "_price",
-        *[x for x in ("file_name", "landed_at") if x in bronze.columns],
+        *[x for x in ("file_name", "landed_at") if x in classified.columns],
     )
 
 
@@ -78,7 +83,11 @@ def _change(price: str, prev: str):
 def silver_clean(bronze: DataFrame) -> DataFrame:
     """Silver rows: the change is against the previous surviving row of the same name,
     ordered by market time then arrival, and 0 on a name's first row."""
-    rows = cleaned_rows(bronze)
+    return with_change(cleaned_rows(bronze))
+
+
+def with_change(rows: DataFrame) -> DataFrame:
+    """Silver's columns for cleaned rows, adding the change from the previous price."""
     with_prev = previous_value(
         rows,
         keys=["commodity_name"],
@@ -110,7 +119,12 @@ def silver_rejects(bronze: DataFrame) -> DataFrame:
 
 def quarantine_rows(bronze: DataFrame) -> DataFrame:
     """Rejected rows with their raw text, for writing beside Silver."""
-    return classify(bronze).where(F.col("reject_reason").isNotNull()).select(
+    return quarantine_from(classify(bronze))
+
+
+def quarantine_from(classified: DataFrame) -> DataFrame:
+    """``quarantine_rows`` of rows that ``classify`` has already parsed."""
+    return classified.where(F.col("reject_reason").isNotNull()).select(
         "ingest_seq", "batch_id", *REQUIRED, F.col("reject_reason").alias("reason")
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.text import null_if_missing
 from pricelake.operators import gold as G
-from pricelake.operators.silver import cleaned_rows, quarantine_rows, silver_clean
+from pricelake.operators import silver as S
 from pricelake.plans.warehouse import Warehouse, batch_date, max_id
 
 RAW_FIELDS = ("commodity_name", "price_usd", "timestamp", "source")
@@ -51,17 +51,21 @@ def land_bronze(wh: Warehouse, landed: DataFrame, as_of=None) -> None:
 def append_silver(wh: Warehouse, bronze: DataFrame, silver: DataFrame | None = None, as_of=None) -> bool:
     """Clean Bronze into Silver and write the rejects beside it.
 
-    Rows already stored (by arrival number) are not written again, so repeating a load
-    is harmless. Returns False, writing nothing, when no row survives cleaning.
+    Bronze is parsed once and checkpointed (a reliable checkpoint in the shared checkpoint
+    folder); Silver, its change and the rejects are all derived from that copy. Rows
+    already stored (by arrival number) are not written again, so repeating a load is
+    harmless. Returns False, writing nothing, when no row survives cleaning.
     """
-    # Whether any row survives needs only the filtered scan, not the windowed Silver plan.
-    if cleaned_rows(bronze).isEmpty():
+    classified = S.classify(bronze).checkpoint()
+    cleaned = S.cleaned_from(classified)
+    if cleaned.isEmpty():
         return False
-    silver = silver if silver is not None else silver_clean(bronze)
+    silver = silver if silver is not None else S.with_change(cleaned)
     stamped = silver.withColumns({"transformed_at": as_timestamp(as_of), "batch_date": batch_date()})
     keys = ["batch_date", "ingest_seq"]
     wh.append_new("silver_commodity_prices", stamped, keys)
-    wh.append_new("silver_rejects", quarantine_rows(bronze).withColumn("batch_date", batch_date()), keys)
+    rejects = S.quarantine_from(classified).withColumn("batch_date", batch_date())
+    wh.append_new("silver_rejects", rejects, keys)
     return True
 
 
