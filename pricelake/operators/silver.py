@@ -54,16 +54,32 @@ def classify(bronze: DataFrame) -> DataFrame:
 
 def cleaned_rows(bronze: DataFrame) -> DataFrame:
     """Surviving rows with Silver's columns (except the change) plus the double ``_price``."""
-    return cleaned_from(classify(bronze))
+    return cleaned_from(classify(bronze), spellings=bronze)
 
 
-def cleaned_from(classified: DataFrame) -> DataFrame:
-    """``cleaned_rows`` of rows that ``classify`` has already parsed."""
+def name_mapping(rows: DataFrame) -> DataFrame:
+    """Each distinct raw name with its normalised form.
+
+    Raw spellings are far fewer than rows, so the name rule runs once per spelling and
+    the mapping is joined back; Spark's size check decides whether it is broadcast.
+    """
+    raw = rows.select(F.col("commodity_name").alias("_raw")).where(F.col("_raw").isNotNull()).distinct()
+    return raw.select("_raw", normalize_name(F.col("_raw")).alias("_name"))
+
+
+def cleaned_from(classified: DataFrame, spellings: DataFrame | None = None) -> DataFrame:
+    """``cleaned_rows`` of rows that ``classify`` has already parsed.
+
+    ``spellings`` is where the distinct raw names are read from (the classified rows
+    themselves by default; the raw Bronze when the classified rows are not stored).
+    """
     c = classified.where(F.col("reject_reason").isNull())
+    mapping = name_mapping(spellings if spellings is not None else classified)
+    c = c.join(mapping, c["commodity_name"] == mapping["_raw"])
     return c.select(
         "ingest_seq",
         "batch_id",
-        normalize_name(F.col("commodity_name")).alias("commodity_name"),
+        F.col("_name").alias("commodity_name"),
         F.col("_price").try_cast(PRICE).alias("price_usd"),
         F.col("_ts").alias("timestamp"),
         strip_space(F.col("source")).alias("source"),
