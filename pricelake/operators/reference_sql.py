@@ -13,7 +13,7 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 # Shared steps, included by statements rather than describing a query of their own.
-FRAGMENTS = ("bronze_parsed", "silver_cleaned", "silver_rows", "gold_history_rows")
+FRAGMENTS = ("bronze_parsed", "silver_cleaned", "silver_rows", "gold_history_rows", "distinct_bars")
 _MARKER = re.compile(r"/\*(\w+)\*/")
 
 
