@@ -20,12 +20,17 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the setting is absent (a local session, as in tests) a fresh folder is made and
-    set, so later ``checkpoint()`` calls and written tables have somewhere to go.
+    Only a local session without the setting (as in tests) gets a fresh temporary folder;
+    a cluster session must name a shared folder, since executors cannot see one machine's
+    temporary files.
     """
     configured = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if configured:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
     made = tempfile.mkdtemp(prefix="pricelake-")
     spark.conf.set(CHECKPOINT_KEY, made)
     spark.sparkContext.setCheckpointDir(made)
