@@ -239,3 +239,11 @@ def validation_report(
         F.lit("freshness_hours").alias("check_name"), F.col("commodity_name").alias("subject"), F.col("age_hours").alias("value")
     )
     return counts.unionByName(nulls).unionByName(orphans).unionByName(dups).unionByName(fresh)
+
+
+def price_jumps(silver: DataFrame, threshold_pct: float = 5.0) -> DataFrame:
+    """Silver rows whose price moved at least ``threshold_pct`` percent (either way) from
+    the previous price of the same commodity: candidates for bad ticks or real shocks."""
+    return silver.where(F.abs(F.col("price_change_pct")) >= F.lit(threshold_pct)).select(
+        "ingest_seq", "commodity_name", "timestamp", "price_usd", "price_change_pct"
+    )

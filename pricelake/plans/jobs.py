@@ -471,3 +471,9 @@ def quote_history(
     """Quotes as a five-minute refresh loop would have produced them over the whole span."""
     _prep(spark)
     return QH.quote_history(_bars(spark, tables_dir), _catalog(spark, tables_dir), start, end, step_minutes)
+
+
+def price_jumps(spark: SparkSession, tables_dir: str, threshold_pct: float = 5.0) -> DataFrame:
+    """Silver rows that moved at least ``threshold_pct`` percent from the previous price."""
+    _prep(spark)
+    return Q.price_jumps(_silver(spark, tables_dir), threshold_pct)
