@@ -86,9 +86,9 @@ def _daily_states(bars: DataFrame) -> DataFrame:
         F.max("high").over(frame).alias("high"),
         F.min("low").over(frame).alias("low"),
         F.size(ordered).cast("bigint").alias("closes"),
-        F.element_at(ordered, -1).close.alias("close1"),
-        F.element_at(ordered, -1).bar_ts.alias("close1_ts"),
-        F.when(F.size(ordered) >= 2, F.element_at(ordered, -2).close).alias("close2"),
+        F.try_element_at(ordered, F.lit(-1)).close.alias("close1"),
+        F.try_element_at(ordered, F.lit(-1)).bar_ts.alias("close1_ts"),
+        F.try_element_at(ordered, F.lit(-2)).close.alias("close2"),
     )
 
 

@@ -28,3 +28,16 @@ def test_history_equals_snapshot_at_each_run_time(spark, inputs):
         expect = rows(QT.quote_snapshot(bars, catalog, as_timestamp(t)).collect())
         assert got == expect, t
     assert history.select("run_ts").distinct().count() <= (end - start) // dt.timedelta(minutes=5) + 1
+
+
+def test_history_with_close_less_days(spark, data_root):
+    # Odd tables: repeated bars and days whose closes are all missing.
+    tables = os.path.join(data_root, "odd")
+    if not os.path.isdir(tables):
+        pytest.skip("odd tables are absent")
+    bars, catalog = read_bars(spark, tables), read_table(spark, tables, "commodity_catalog")
+    start, end = dt.datetime(2026, 11, 29, 22, 0), dt.datetime(2026, 11, 30, 2, 0)
+    history = QH.quote_history(bars, catalog, start, end, step_minutes=30).cache()
+    for t in (start, dt.datetime(2026, 11, 30, 0, 0), end):
+        got = rows(history.where(history.run_ts == as_timestamp(t)).drop("run_ts").collect())
+        assert got == rows(QT.quote_snapshot(bars, catalog, as_timestamp(t)).collect()), t
