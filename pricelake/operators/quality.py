@@ -182,7 +182,7 @@ def landed_files(landed: DataFrame) -> DataFrame:
         F.count_distinct("landed_at").alias("landings"),
         F.min("landed_at").alias("first_landed_at"),
     )
-    run_time = F.to_timestamp(F.col("batch_id"), BATCH_FORMAT)
+    run_time = F.try_to_timestamp(F.col("batch_id"), F.lit(BATCH_FORMAT))
     return g.select(
         "file_name",
         "batch_id",
