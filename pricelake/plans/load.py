@@ -130,3 +130,16 @@ def export_gold_snapshot(history: DataFrame, path: str) -> None:
         .option("escape", '"')
         .csv(path)
     )
+
+
+def export_silver_snapshot(silver: DataFrame, folder: str, run_stamp: str) -> str:
+    """Write Silver as a header CSV snapshot named after the run, ordered by name, then time.
+
+    Returns the snapshot folder (``silver_prices_<run_stamp>``); a rerun of the same run
+    replaces it.
+    """
+    from pricelake.sources.snapshots import write_csv
+
+    path = f"{folder.rstrip('/')}/silver_prices_{run_stamp}"
+    write_csv(silver.orderBy("commodity_name", "timestamp", "ingest_seq"), path)
+    return path
