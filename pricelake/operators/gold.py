@@ -67,11 +67,22 @@ def resolve_ids(pairs: DataFrame, dim_commodity: DataFrame, dim_time: DataFrame,
     )
 
 
+def unlinked(pairs: DataFrame, fact: DataFrame) -> DataFrame:
+    """Pairs with ids that no fact links yet.
+
+    The fact is first narrowed to the id pairs the load touches (a semi-join whose build
+    side is the load's own keys), so a small incremental load scans the fact instead of
+    shuffling all of it for the anti-join.
+    """
+    keys = ["commodity_id", "time_id"]
+    touched = fact.select(*keys).join(pairs.select(*keys).distinct(), keys, "left_semi")
+    return pairs.join(touched, keys, "left_anti")
+
+
 def new_facts(silver: DataFrame, dim_commodity: DataFrame, dim_time: DataFrame, fact: DataFrame) -> DataFrame:
     """First-arrived price of every (name, time) pair that no fact links yet."""
     pairs = resolve_ids(first_arrivals(silver), dim_commodity, dim_time, "left")
-    linked = fact.select("commodity_id", "time_id")
-    fresh = pairs.join(linked, ["commodity_id", "time_id"], "left_anti")
+    fresh = unlinked(pairs, fact)
     return fresh.select("commodity_name", "full_timestamp", "price_usd", "first_ingest_seq")
 
 
@@ -105,12 +116,3 @@ def numbered_times(times: DataFrame, first_id, first_second) -> DataFrame:
         "minute",
     )
 
-
-def numbered_facts(facts: DataFrame, first_id) -> DataFrame:
-    """New fact ids above ``first_id``: unique per row without a global ordering."""
-    return facts.select(
-        (F.lit(first_id) + F.monotonically_increasing_id()).cast("bigint").alias("fact_id"),
-        "commodity_id",
-        "time_id",
-        "price_usd",
-    )

@@ -87,7 +87,7 @@ def extend_gold(wh: Warehouse, silver: DataFrame) -> None:
     wh.refresh()
     fact = wh.table("fact_commodity_price")
     pairs = G.resolve_ids(G.first_arrivals(silver), wh.table("dim_commodity"), wh.table("dim_time"), "inner")
-    fresh = pairs.join(fact.select("commodity_id", "time_id"), ["commodity_id", "time_id"], "left_anti")
+    fresh = G.unlinked(pairs, fact)
     wh.append("fact_commodity_price", _numbered_dated_facts(fresh, max_id(fact, "fact_id") + 1))
     wh.refresh()
 
