@@ -85,21 +85,25 @@ def silver_clean_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every Bronze row that cleaning drops, with the first rule it fails (quarantine)."""
     _prep(spark)
     return S.silver_rejects(_bronze(spark, tables_dir))
 
 
 def name_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw commodity spelling with its normalised name and row count, to expose variants."""
     _prep(spark)
     return S.name_spellings(_bronze(spark, tables_dir))
 
 
 def dedupe_natural_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver without repeats: the first arrival of each (commodity, timestamp)."""
     _prep(spark)
     return S.dedupe_first_arrival(_silver(spark, tables_dir))
 
 
 def restrict_to_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows whose commodity is an instrument of the catalog."""
     _prep(spark)
     return S.restrict_to_catalog(_silver(spark, tables_dir), read_table(spark, tables_dir, "commodity_catalog"))
 
@@ -129,6 +133,7 @@ def group_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th percentile of each commodity's Silver prices, exact count."""
     _prep(spark)
     return A.approx_price_quantiles(S.cleaned_rows(_bronze(spark, tables_dir)))
 
@@ -137,57 +142,68 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def layer_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the Bronze and Silver layers."""
     _prep(spark)
     bronze = _bronze(spark, tables_dir)
     return Q.layer_row_count(bronze, S.cleaned_rows(bronze))
 
 
 def bronze_rows_by_commodity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze rows per raw commodity name (null is a group)."""
     _prep(spark)
     return Q.bronze_rows_by_commodity(_bronze(spark, tables_dir))
 
 
 def bronze_time_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earliest and latest parsable market time per raw commodity name."""
     _prep(spark)
     return Q.bronze_time_range(_bronze(spark, tables_dir))
 
 
 def bronze_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze observations seen more than once: same raw name, market time and raw source."""
     _prep(spark)
     return Q.bronze_duplicates(_bronze(spark, tables_dir))
 
 
 def bronze_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze without repeats by raw name, market time and raw source, keeping the first arrival."""
     _prep(spark)
     return Q.bronze_dedupe(_bronze(spark, tables_dir))
 
 
 def silver_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(commodity, timestamp) pairs that occur in two or more Silver rows, with the group size."""
     _prep(spark)
     return Q.silver_duplicates(S.cleaned_rows(_bronze(spark, tables_dir)))
 
 
 def top_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 25 largest Silver duplicate groups, numbered."""
     _prep(spark)
     return Q.top_duplicates(S.cleaned_rows(_bronze(spark, tables_dir)))
 
 
 def silver_latest_ts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest market time per commodity in Silver."""
     _prep(spark)
     return Q.silver_latest_ts(S.cleaned_rows(_bronze(spark, tables_dir)))
 
 
 def required_field_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze rows with any field that Silver requires missing (null)."""
     _prep(spark)
     return Q.required_field_nulls(_bronze(spark, tables_dir))
 
 
 def landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inventory of landed snapshot files: rows, landings, lateness and name-pattern check."""
     _prep(spark)
     return Q.landed_files(_bronze(spark, tables_dir))
 
 
 def warehouse_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of Bronze, Silver and the three Gold tables in one labelled list."""
     _prep(spark)
     bronze = _bronze(spark, tables_dir)
     dim_c, dim_t, fact = _star(spark, tables_dir)
@@ -195,6 +211,7 @@ def warehouse_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validation_report(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """All warehouse checks as one (check, subject, value) table; it reports and never fails."""
     _prep(spark)
     bronze = _bronze(spark, tables_dir)
     dim_c, dim_t, fact = _star(spark, tables_dir)
@@ -207,21 +224,25 @@ def validation_report(spark: SparkSession, tables_dir: str, as_of=None) -> DataF
 
 
 def fact_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts whose commodity or time is missing from its dimension."""
     _prep(spark)
     return Q.fact_orphans(*_star(spark, tables_dir))
 
 
 def gold_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the three Gold tables, labelled with their names."""
     _prep(spark)
     return Q.gold_row_counts(*_star(spark, tables_dir))
 
 
 def gold_constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations of the Gold constraints that Parquet does not enforce, per check."""
     _prep(spark)
     return Q.gold_constraint_audit(*_star(spark, tables_dir))
 
 
 def freshness_hours(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Whole hours since each commodity's latest Gold price, stalest first."""
     _prep(spark)
     return Q.freshness_hours(_history(spark, tables_dir), _as_of(as_of))
 
@@ -230,16 +251,19 @@ def freshness_hours(spark: SparkSession, tables_dir: str, as_of=None) -> DataFra
 
 
 def new_commodities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver commodity names the Gold commodity dimension does not hold yet."""
     _prep(spark)
     return G.new_commodities(S.cleaned_rows(_bronze(spark, tables_dir)), read_table(spark, tables_dir, "dim_commodity"))
 
 
 def new_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver market times the Gold time dimension does not hold yet, with calendar parts."""
     _prep(spark)
     return G.new_times(S.cleaned_rows(_bronze(spark, tables_dir)), read_table(spark, tables_dir, "dim_time"))
 
 
 def new_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The facts an incremental Gold load would add, with their first-arrived price."""
     _prep(spark)
     return G.new_facts(S.cleaned_rows(_bronze(spark, tables_dir)), *_star(spark, tables_dir))
 
@@ -285,81 +309,97 @@ def warehouse_tables_setup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Gold star denormalised into (commodity, time, price) rows."""
     _prep(spark)
     return _history(spark, tables_dir)
 
 
 def latest_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest Gold price of each commodity, numbered by name."""
     _prep(spark)
     return A.latest_price(_history(spark, tables_dir))
 
 
 def latest_price_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest Gold price of each commodity, dearest first."""
     _prep(spark)
     return A.latest_price_ranking(_history(spark, tables_dir))
 
 
 def watchlist_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest Gold price of each watchlist commodity, with its place in the list."""
     _prep(spark)
     return A.watchlist_latest(_history(spark, tables_dir))
 
 
 def watchlist_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole Gold history of the watchlist commodities, newest first."""
     _prep(spark)
     return A.watchlist_history(_history(spark, tables_dir))
 
 
 def group_latest_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest Gold price per commodity with its catalog group, ranked within the group."""
     _prep(spark)
     return A.group_latest_prices(_history(spark, tables_dir), read_table(spark, tables_dir, "commodity_catalog"))
 
 
 def gold_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Gold history in time order, numbered."""
     _prep(spark)
     return A.gold_timeline(_history(spark, tables_dir))
 
 
 def gold_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count and first five rows of the time-ordered Gold history."""
     _prep(spark)
     return A.gold_preview(_history(spark, tables_dir))
 
 
 def price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One time-ordered price series per commodity, for trend charts."""
     _prep(spark)
     return A.price_trend(_history(spark, tables_dir))
 
 
 def price_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Timestamp by commodity matrix of mean Gold price; gaps stay missing."""
     _prep(spark)
     return A.price_pivot(_history(spark, tables_dir))
 
 
 def daily_last_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each commodity's last Gold price of every UTC day."""
     _prep(spark)
     return A.daily_last_price(_history(spark, tables_dir))
 
 
 def daily_price_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-over-day change of each commodity's last daily Gold price."""
     _prep(spark)
     return A.daily_price_change(_history(spark, tables_dir))
 
 
 def price_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of commodities over the timestamps they share."""
     _prep(spark)
     return ST.price_correlation(_history(spark, tables_dir))
 
 
 def price_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each commodity's Gold prices counted in 20 equal-width bins over its own range."""
     _prep(spark)
     return ST.price_histogram(_history(spark, tables_dir))
 
 
 def price_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaussian kernel density of each commodity's Gold prices on the histogram's count scale."""
     _prep(spark)
     return ST.price_density(_history(spark, tables_dir))
 
 
 def correlation_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of commodities whose Gold prices move together (strong positive correlation)."""
     _prep(spark)
     session.shared_dir(spark)
     return ST.correlation_clusters(ST.price_correlation(_history(spark, tables_dir)))
@@ -377,16 +417,19 @@ def _catalog(spark, tables_dir) -> DataFrame:
 
 
 def bars_ingest(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Each ticker's quote lookback as of a run time: last day of minute bars, last five daily dates."""
     _prep(spark)
     return QT.bars_ingest(_bars(spark, tables_dir), _as_of(as_of))
 
 
 def ticker_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct bars of catalog tickers with the instrument's name."""
     _prep(spark)
     return QT.ticker_lookup(_bars(spark, tables_dir), _catalog(spark, tables_dir))
 
 
 def catalog_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog tickers against the bar feed: distinct bar counts per interval, both ways."""
     _prep(spark)
     return Q.catalog_coverage(_catalog(spark, tables_dir), read_table(spark, tables_dir, "price_bars"))
 
@@ -410,12 +453,14 @@ def quote_snapshot(spark: SparkSession, tables_dir: str, as_of=None, label: str
 
 
 def quote_report(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """The printable quote report: renamed columns and the change as signed four-place text."""
     _prep(spark)
     quotes = QT.quote_snapshot(_bars(spark, tables_dir), _catalog(spark, tables_dir), _as_of(as_of))
     return QT.quote_report(quotes)
 
 
 def watchlist_quotes(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Quote report rows of the fixed watchlist, in watchlist order."""
     _prep(spark)
     quotes = QT.quote_snapshot(_bars(spark, tables_dir), _catalog(spark, tables_dir), _as_of(as_of))
     return QT.watchlist_quotes(QT.quote_report(quotes))
@@ -445,6 +490,7 @@ def bronze_csv_read(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_snapshot_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the newest Bronze snapshot file by name, from its latest landing."""
     _prep(spark)
     return SN.latest_snapshot(_bronze(spark, tables_dir))
 
