@@ -7,8 +7,8 @@ quoting every run time from scratch the job works on "updates":
    up to the run grid);
 2. running windows give, after each bar, the state of its interval: for minute bars the
    running extremes and the last two closes of that UTC day (a window bounded by one
-   day of minute bars), for daily bars the same over the last five daily dates (a
-   five-row frame);
+   day of minute bars), for daily bars the same over the last five daily dates (a frame
+   of at most five dates);
 3. the state at each update run time is the state after the last bar it sees, carried
    forward per interval across the ticker's update timeline;
 4. each update's quote is repeated for every run time until the ticker's next update.
@@ -70,25 +70,34 @@ def _minute_states(bars: DataFrame) -> DataFrame:
 
 
 def _daily_states(bars: DataFrame) -> DataFrame:
-    """State of the daily interval after every daily bar: its last five daily dates."""
+    """State of the daily interval after every daily bar: its last five daily dates.
+
+    The frame spans the last five dates; bars later on the current date are then dropped
+    from it, so the state is what a run at this bar's time would see. Each frame holds the
+    daily bars of at most five dates.
+    """
     daily = bars.where(F.col("bar_interval") == DAILY).withColumn("bar_date", F.to_date("bar_ts"))
     ranked = daily.withColumn(
         "_day", F.dense_rank().over(Window.partitionBy("ticker").orderBy("bar_date"))
     )
     frame = Window.partitionBy("ticker").orderBy("_day").rangeBetween(-4, 0)
-    seen = F.collect_list(F.when(F.col("close").isNotNull(), F.struct("bar_ts", "close"))).over(frame)
-    ordered = F.array_sort(seen)
+    seen = F.collect_list(F.struct("bar_ts", "high", "low", "close")).over(frame)
+    current = F.col("bar_ts")
+    upto = F.filter(seen, lambda x: x["bar_ts"] <= current)
+    closes = F.array_sort(
+        F.transform(F.filter(upto, lambda x: x["close"].isNotNull()), lambda x: F.struct(x["bar_ts"], x["close"]))
+    )
     return ranked.select(
         "ticker",
         "bar_ts",
         "run_ts",
-        F.count(F.lit(1)).over(frame).alias("bars"),
-        F.max("high").over(frame).alias("high"),
-        F.min("low").over(frame).alias("low"),
-        F.size(ordered).cast("bigint").alias("closes"),
-        F.try_element_at(ordered, F.lit(-1)).close.alias("close1"),
-        F.try_element_at(ordered, F.lit(-1)).bar_ts.alias("close1_ts"),
-        F.try_element_at(ordered, F.lit(-2)).close.alias("close2"),
+        F.size(upto).cast("bigint").alias("bars"),
+        F.array_max(F.transform(upto, lambda x: x["high"])).alias("high"),
+        F.array_min(F.transform(upto, lambda x: x["low"])).alias("low"),
+        F.size(closes).cast("bigint").alias("closes"),
+        F.try_element_at(closes, F.lit(-1))["close"].alias("close1"),
+        F.try_element_at(closes, F.lit(-1))["bar_ts"].alias("close1_ts"),
+        F.try_element_at(closes, F.lit(-2))["close"].alias("close2"),
     )
 
 

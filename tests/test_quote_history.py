@@ -41,3 +41,24 @@ def test_history_with_close_less_days(spark, data_root):
     for t in (start, dt.datetime(2026, 11, 30, 0, 0), end):
         got = rows(history.where(history.run_ts == as_timestamp(t)).drop("run_ts").collect())
         assert got == rows(QT.quote_snapshot(bars, catalog, as_timestamp(t)).collect()), t
+
+
+def test_history_with_two_daily_bars_on_one_date(spark):
+    # Made-up bars: a second daily bar later on the same date must not reach earlier runs.
+    rows = [
+        ("T", "1d", dt.datetime(2024, 1, 1, 0, 0), 12.0, 8.0, 10.0),
+        ("T", "1d", dt.datetime(2024, 1, 2, 0, 0), 13.0, 9.0, 11.0),
+        ("T", "1d", dt.datetime(2024, 1, 2, 12, 0), 30.0, 1.0, 20.0),
+        ("T", "1d", dt.datetime(2024, 1, 3, 0, 0), None, None, None),
+    ]
+    bars = spark.createDataFrame(rows, "ticker string, bar_interval string, bar_ts timestamp, high double, low double, close double")
+    catalog = spark.createDataFrame([("T", "Test", None)], "ticker string, commodity_name string, commodity_group string")
+    start, end = dt.datetime(2024, 1, 1, 0, 0), dt.datetime(2024, 1, 3, 6, 0)
+    history = QH.quote_history(bars, catalog, start, end, step_minutes=60).cache()
+    for t in (dt.datetime(2024, 1, 2, 6, 0), dt.datetime(2024, 1, 2, 12, 0), dt.datetime(2024, 1, 3, 1, 0)):
+        got = rows_of(history.where(history.run_ts == as_timestamp(t)).drop("run_ts"))
+        assert got == rows_of(QT.quote_snapshot(bars, catalog, as_timestamp(t))), t
+
+
+def rows_of(df):
+    return rows(df.collect())
