@@ -88,12 +88,23 @@ def extend_gold(wh: Warehouse, silver: DataFrame) -> None:
     fact = wh.table("fact_commodity_price")
     pairs = G.resolve_ids(G.first_arrivals(silver), wh.table("dim_commodity"), wh.table("dim_time"), "inner")
     fresh = G.unlinked(pairs, fact)
-    wh.append("fact_commodity_price", _numbered_dated_facts(fresh, max_id(fact, "fact_id") + 1))
+    wh.append("fact_commodity_price", _numbered_dated_facts(wh, fresh))
     wh.refresh()
 
 
-def _numbered_dated_facts(fresh: DataFrame, first_id: int) -> DataFrame:
-    return fresh.select(
+# Facts are numbered in this many tasks, so a load's ids fit one reserved block.
+ID_TASKS = 64
+
+
+def _numbered_dated_facts(wh: Warehouse, fresh: DataFrame) -> DataFrame:
+    """New facts with ids from a freshly reserved block, and their date partition.
+
+    ``monotonically_increasing_id`` is unique per row and below ``ID_TASKS << 33`` once the
+    rows are spread over ``ID_TASKS`` tasks, so the block is that wide; no global ordering
+    and no scan of the stored fact is needed.
+    """
+    first_id = wh.reserve_ids("fact_commodity_price", "fact_id", ID_TASKS << 33)
+    return fresh.repartition(ID_TASKS).select(
         (F.lit(first_id) + F.monotonically_increasing_id()).cast("bigint").alias("fact_id"),
         "commodity_id",
         "time_id",
@@ -114,7 +125,7 @@ def rebuild_gold(wh: Warehouse, silver: DataFrame) -> None:
     pairs = G.resolve_ids(
         first, wh.spark.table(wh.name("dim_commodity")), wh.spark.table(wh.name("dim_time")), "inner"
     )
-    wh.replace_all("fact_commodity_price", _numbered_dated_facts(pairs, 1))
+    wh.replace_all("fact_commodity_price", _numbered_dated_facts(wh, pairs))
     wh.refresh()
 
 

@@ -102,6 +102,13 @@ def test_incremental_load_is_repeatable(spark):
     assert sorted(tuple(r) for r in G.gold_history(*star()).collect()) == history
     assert sorted(tuple(r) for r in wh.table("fact_commodity_price").select("fact_id", "commodity_id", "time_id").collect()) == ids
 
+    # A later load with new pairs takes ids from a new block: no id is handed out twice.
+    later = [(200, "Gold", "101", "2024-01-05T10:00:00+00:00", "feed"), (201, "Zinc", "3", "2024-01-05T10:00:00+00:00", "feed")]
+    _load(spark, wh, landed(spark, later, batch_id="20240105_120000"))
+    fact_ids = [r.fact_id for r in wh.table("fact_commodity_price").collect()]
+    assert len(fact_ids) == 6 and len(set(fact_ids)) == 6
+    assert min(f for f in fact_ids if f not in {i[0] for i in ids}) > max(i[0] for i in ids)
+
 
 def test_freshness_and_orphans(spark):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
