@@ -92,19 +92,16 @@ def extend_gold(wh: Warehouse, silver: DataFrame) -> None:
     wh.refresh()
 
 
-# Facts are numbered in this many tasks, so a load's ids fit one reserved block.
-ID_TASKS = 64
-
-
 def _numbered_dated_facts(wh: Warehouse, fresh: DataFrame) -> DataFrame:
     """New facts with ids from a freshly reserved block, and their date partition.
 
-    ``monotonically_increasing_id`` is unique per row and below ``ID_TASKS << 33`` once the
-    rows are spread over ``ID_TASKS`` tasks, so the block is that wide; no global ordering
-    and no scan of the stored fact is needed.
+    The rows are spread over as many tasks as the session's shuffle partitions, so
+    ``monotonically_increasing_id`` is unique per row and below ``tasks << 33``; the block
+    is that wide. No global ordering and no scan of the stored fact is needed.
     """
-    first_id = wh.reserve_ids("fact_commodity_price", "fact_id", ID_TASKS << 33)
-    return fresh.repartition(ID_TASKS).select(
+    tasks = max(1, int(wh.spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    first_id = wh.reserve_ids("fact_commodity_price", "fact_id", tasks << 33)
+    return fresh.repartition(tasks).select(
         (F.lit(first_id) + F.monotonically_increasing_id()).cast("bigint").alias("fact_id"),
         "commodity_id",
         "time_id",
