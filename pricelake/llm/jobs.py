@@ -2,14 +2,38 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm import simhash
+from pricelake.llm.packing import pack
 from pricelake.llm.tables import read
+from pricelake.llm.token_files import token_checksums, write_token_files
+from pricelake.session import new_run_dir
+
+END_ID = 2  # the id that ends every document in token files and sequences
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(read(spark, tables_dir, "documents"), shingle=4, distance=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def word_tokenizer() -> str:
+    """The word-level BPE vocabulary in the folder that TOKENIZER_DIR names, on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as token files and report each document as read back from them."""
+    path = f"{new_run_dir(spark, 'tokens')}/files"
+    write_token_files(read(spark, tables_dir, "documents"), path, word_tokenizer(), END_ID)
+    return token_checksums(spark, path)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of 4,096 tokens beside their lexical neighbours."""
+    return pack(read(spark, tables_dir, "documents"), word_tokenizer(), END_ID, window=4096)

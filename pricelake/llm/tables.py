@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,3 +56,14 @@ def sample_by_class(rows: DataFrame, label: str, per_class: int) -> DataFrame:
 
 def parts_for(rows: int, each: int) -> int:
     return max(1, math.ceil(rows / each))
+
+
+def text_runs(column, limit: int = 1 << 20) -> Iterator[list[str]]:
+    """An Arrow text column as lists of whole texts of about ``limit`` bytes, to bound memory."""
+    sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).cumsum()
+    start = 0
+    while start < len(column):
+        done = sizes[start - 1] if start else 0
+        end = max(start + 1, int(sizes.searchsorted(done + limit, side="right")))
+        yield [t or "" for t in column.slice(start, end - start).to_pylist()]
+        start = end
