@@ -20,7 +20,7 @@ BLOCK = 1024
 def _fitting(values: np.ndarray) -> np.ndarray:
     """For each position the first selector whose integers all fit, were a word to start there."""
     size = len(values)
-    width = np.ceil(np.log2(values.astype(np.float64) + 1)).astype(np.int8)
+    width = np.frexp(values.astype(np.float64))[1].astype(np.int8)
     selector = np.where(width > WIDEST, 15, 13).astype(np.int8)
     widest = width.copy()  # of the next 1, 2, 3... integers
     for choice in range(12, -1, -1):

@@ -21,7 +21,7 @@ from pricelake.llm import simple8b
 from pricelake.llm.tables import text_runs, texts
 from pricelake.llm.tokens import WordTokenizer
 
-CHUNK = 1 << 20  # ids after which a chunk ends with the current document
+CHUNK = 1 << 18  # ids after which a chunk ends with the current document
 SCHEMA = "shard int, chunk int, start long, n_ids long, words binary, blocks binary, doc_ids binary, lengths binary"
 
 

@@ -1,35 +1,84 @@
-"""Token ids of whole texts, encoding each distinct stretch between spaces once."""
+"""Token ids of whole texts, encoding each distinct word once."""
 
 from __future__ import annotations
 
 import numpy as np
 from tokenizers import Tokenizer
 
+WORD_END = "</w>"
+PUNCTUATION = ".,:;!?#$%&*|"  # always parted from letters before it, unlike an apostrophe
+
 
 class WordTokenizer:
-    """A tokenizer whose ids for a text are those of its space-separated stretches in turn.
+    """A word-level BPE tokenizer that remembers the ids of words it has met.
 
-    That holds for tokenizers that split at white space and drop it, as word-level BPE with
-    word ends does; others would give different ids. Texts are split only at the space and the
-    line feed, and the tokenizer itself sees everything else, other white space included.
+    Such a tokenizer splits at white space, drops it and marks each word's last piece, so a
+    text's ids are those of its space-separated stretches in turn. Texts are split only at the
+    space and the line feed; the tokenizer itself sees everything else, other white space
+    included. Runs of letters are encoded together and told apart by the word ends.
     """
 
-    def __init__(self, path: str, end_id: int, remember: int = 400_000):
+    def __init__(self, path: str, end_id: int, remember: int = 120_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.end = np.uint32(end_id).astype("<u4").tobytes()
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for piece, i in vocabulary.items() if piece.endswith(WORD_END)]] = True
         self.remember = remember
-        self.known: dict[str, bytes] = {"": b""}
+        self.known: dict[str, bytes] = {"": b""}  # stretches as they stand in texts
+        self.older: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}  # lower-case words and punctuation within them
+        self.older_parts: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids and the end id, as little-endian unsigned 32-bit integers."""
         stretches = [t.replace("\n", " ").split(" ") for t in texts]
-        known = self.known
-        new = list({w for words in stretches for w in words if w not in known})
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        out = [b"".join(map(known.__getitem__, words)) + self.end for words in stretches]
-        if len(known) > self.remember:
-            self.known = {"": b""}
+        self._learn({w for words in stretches for w in words if w not in self.known})
+        found = self.known.__getitem__
+        out = [b"".join(map(found, words)) + self.end for words in stretches]
+        if len(self.known) > self.remember:
+            self.known, self.older = {"": b""}, self.known
+        if len(self.parts) > self.remember:
+            self.parts, self.older_parts = {"": b""}, self.parts
         return out
+
+    def _learn(self, new: set[str]) -> None:
+        split, letters, others = {}, set(), set()
+        for word in new:
+            if word in self.older:
+                self.known[word] = self.older[word]
+                continue
+            core = word.rstrip(PUNCTUATION)
+            tail = word[len(core) :]
+            if core and not core.isalpha():
+                core, tail = word, ""
+            elif core.isascii():
+                core = core.lower()
+            split[word] = core, tail
+            for part in (core, tail):
+                if part not in self.parts:
+                    if part in self.older_parts:
+                        self.parts[part] = self.older_parts[part]
+                    else:
+                        (letters if part.isalpha() else others).add(part)
+        self._encode_letters(list(letters))
+        self._encode_each(list(others))
+        for word, (core, tail) in split.items():
+            self.known[word] = self.parts[core] + self.parts[tail]
+
+    def _encode_each(self, words: list[str]) -> None:
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self.parts[word] = np.array(found.ids, "<u4").tobytes()
+
+    def _encode_letters(self, words: list[str]) -> None:
+        for start in range(0, len(words), 500):
+            some = words[start : start + 500]
+            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
+            ends = ((np.flatnonzero(self.closes[ids]) + 1) * 4).tolist()
+            if len(ends) != len(some):  # a letter that the tokenizer doesn't count as one
+                self._encode_each(some)
+                continue
+            encoded, begin = ids.tobytes(), 0
+            for word, end in zip(some, ends):
+                self.parts[word] = encoded[begin:end]
+                begin = end
