@@ -18,7 +18,7 @@ class WordTokenizer:
     included. Runs of letters are encoded together and told apart by the word ends.
     """
 
-    def __init__(self, path: str, end_id: int, remember: int = 120_000):
+    def __init__(self, path: str, end_id: int, remember: int = 300_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.end = np.uint32(end_id).astype("<u4").tobytes()
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
