@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm import simhash
+from pricelake.llm import languages, simhash, toxicity
 from pricelake.llm.packing import pack
 from pricelake.llm.tables import read
 from pricelake.llm.token_files import token_checksums, write_token_files
@@ -22,7 +22,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def word_tokenizer() -> str:
+def word_vocabulary() -> str:
     """The word-level BPE vocabulary in the folder that TOKENIZER_DIR names, on every machine."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -30,10 +30,35 @@ def word_tokenizer() -> str:
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token files and report each document as read back from them."""
     path = f"{new_run_dir(spark, 'tokens')}/files"
-    write_token_files(read(spark, tables_dir, "documents"), path, word_tokenizer(), END_ID)
+    write_token_files(read(spark, tables_dir, "documents"), path, word_vocabulary(), END_ID)
     return token_checksums(spark, path)
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 4,096 tokens beside their lexical neighbours."""
-    return pack(read(spark, tables_dir, "documents"), word_tokenizer(), END_ID, window=4096)
+    return pack(read(spark, tables_dir, "documents"), word_vocabulary(), END_ID, window=4096)
+
+
+def held_out(divisor: int, remainder: int) -> Column:
+    """Documents kept from training: those whose crc32 of doc_id as text leaves this remainder."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor == remainder
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from the languages named in three quarters of them."""
+    docs, kept = read(spark, tables_dir, "documents"), held_out(4, 2)
+    model = languages.fit(docs.select("doc_id", "text", "lang").where(~kept))
+    found = languages.identify(docs, model)
+    return found.select("doc_id", kept.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def labelled(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
+    """Texts of the training documents with one of their 0/1 labels."""
+    labels = read(spark, tables_dir, "labels").where(~held_out(5, 0)).groupBy("doc_id").agg(F.max(label).alias(label))
+    return read(spark, tables_dir, "documents").select("doc_id", "text").join(labels.where(F.col(label).isNotNull()), "doc_id")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labels of four fifths of them."""
+    found = toxicity.score(read(spark, tables_dir, "documents"), toxicity.fit(labelled(spark, tables_dir, "toxic")))
+    return found.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.llm.tables import stored, text_runs, texts
-from pricelake.llm.tokens import WordTokenizer
+from pricelake.llm.tokens import word_tokenizer
 
 SHARD = 2_000_000  # tokens after which a shard ends with the current document
 QUERY_TERMS = 24  # rarest terms of a seed that are looked up
@@ -30,7 +30,7 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """doc_id and the ids of each text with the end id, as little-endian 32-bit integers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer, end_id)
+        encoder = word_tokenizer(tokenizer, end_id)
         for batch in batches:
             at = 0
             for run_of_texts in text_runs(batch.column(1)):

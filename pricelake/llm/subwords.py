@@ -113,12 +113,15 @@ def train(
     epochs: int = 12,
     rate: float = 0.5,
     batch: int = 16,
+    least_documents: int = 1,
     seed: int = 7,
 ) -> BagClassifier:
     """Fit embeddings and softmax jointly by stochastic gradient descent, then the sharpness.
 
     One row in eight is held back for the calibration of scores. Steps are scaled per value by
     the gradients seen there so far, so that n-grams of rare words learn as fast as common ones.
+    N-grams of fewer than ``least_documents`` documents keep a zero vector: they could only
+    memorise the documents they stand in.
     """
     random = np.random.default_rng(seed)
     classes = sorted(set(labels.tolist()))
@@ -126,6 +129,11 @@ def train(
     order = random.permutation(len(found))
     held, used = (order[: len(order) // 8], order[len(order) // 8 :]) if len(order) >= 80 else (order, order)
     vectors = random.normal(0, 0.1, (grams.buckets, dimensions)).astype(np.float32)
+    common = np.zeros(grams.buckets, np.int32)
+    for r in used:
+        common[found[r][0]] += 1
+    vectors[common < least_documents] = 0
+    found = [(b[common[b] >= least_documents], s[common[b] >= least_documents]) for b, s in found]
     weights = random.normal(0, 0.3, (dimensions, len(classes))).astype(np.float32)
     bias = np.log((np.bincount(target[used], minlength=len(classes)) + 1.0) / (len(used) + len(classes))).astype(np.float32)
     seen_v, seen_w, seen_b = np.full(grams.buckets, 1e-8, np.float32), np.full_like(weights, 1e-6), np.full_like(bias, 1e-3)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pricelake.llm import simple8b
 from pricelake.llm.tables import text_runs, texts
-from pricelake.llm.tokens import WordTokenizer
+from pricelake.llm.tokens import word_tokenizer
 
 CHUNK = 1 << 18  # ids after which a chunk ends with the current document
 SCHEMA = "shard int, chunk int, start long, n_ids long, words binary, blocks binary, doc_ids binary, lengths binary"
@@ -41,7 +41,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
         return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)], names=[c.split()[0] for c in SCHEMA.split(", ")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = WordTokenizer(tokenizer, end_id), TaskContext.get().partitionId()
+        encoder, shard = word_tokenizer(tokenizer, end_id), TaskContext.get().partitionId()
         number, start, size, parts, ids = 0, 0, 0, [], []
         for batch in batches:
             doc_ids, at = batch.column(0).to_pylist(), 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 from tokenizers import Tokenizer
 
@@ -82,3 +84,9 @@ class WordTokenizer:
             for word, end in zip(some, ends):
                 self.parts[word] = encoded[begin:end]
                 begin = end
+
+
+@cache
+def word_tokenizer(path: str, end_id: int) -> WordTokenizer:
+    """One tokenizer for all tasks that a worker process runs in turn, with the words it knows."""
+    return WordTokenizer(path, end_id)
