@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricelake.llm import languages, simhash, toxicity
 from pricelake.llm.packing import pack
+from pricelake.llm.repeats import LONG_STRINGS, WORD_PASSAGES, without_repeats
 from pricelake.llm.tables import read
 from pricelake.llm.token_files import token_checksums, write_token_files
 from pricelake.session import new_run_dir
@@ -62,3 +63,19 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from the labels of four fifths of them."""
     found = toxicity.score(read(spark, tables_dir, "documents"), toxicity.fit(labelled(spark, tables_dir, "toxic")))
     return found.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the bytes of 400-byte strings that also start elsewhere."""
+    cut = without_repeats(read(spark, tables_dir, "documents"), LONG_STRINGS)
+    return cut.select("doc_id", F.col("n_units").alias("n_bytes"), removed().alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the words of 50-word passages that an earlier document holds."""
+    cut = without_repeats(read(spark, tables_dir, "documents"), WORD_PASSAGES)
+    return cut.select("doc_id", F.col("n_units").alias("n_words"), removed().alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def removed() -> Column:
+    return F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["first"])
