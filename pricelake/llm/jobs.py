@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm import languages, simhash, toxicity
+from pricelake.llm.leaks import leaked_passages
 from pricelake.llm.packing import pack
 from pricelake.llm.repeats import LONG_STRINGS, WORD_PASSAGES, without_repeats
 from pricelake.llm.tables import read
 from pricelake.llm.token_files import token_checksums, write_token_files
+from pricelake.llm.vectors import nearest
 from pricelake.session import new_run_dir
 
 END_ID = 2  # the id that ends every document in token files and sequences
@@ -79,3 +81,13 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def removed() -> Column:
     return F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["first"])
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every vector whose vec_id is divisible by 20."""
+    return nearest(read(spark, tables_dir, "embeddings"), "vec_id % 20 = 0", k=20)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark passage found in a document, with the number of edits and its place."""
+    return leaked_passages(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
