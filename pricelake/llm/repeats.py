@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.llm.tables import checkpointed, stored, text_runs, texts
+from pricelake.llm.tables import bucketed, stored, text_runs, texts
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -147,9 +147,7 @@ def _packed(docs: DataFrame) -> DataFrame:
                 at += len(raw)
 
     rows = texts(docs).where(F.col("doc_id").isNotNull()).mapInArrow(run, "doc_id long, size long, packed binary")
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    one = rows.repartition(parts, "doc_id").groupBy("doc_id").agg(F.max(F.struct("size", "packed")).alias("text"))
-    return checkpointed(one.select("doc_id", "text.size", "text.packed"))
+    return bucketed(rows, "doc_id", "texts").groupBy("doc_id").agg(F.max(F.struct("size", "packed")).alias("text")).select("doc_id", "text.size", "text.packed")
 
 
 def unpack(packed: bytes, size: int) -> bytes:

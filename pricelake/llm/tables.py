@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 
 import pyarrow.compute as pc
@@ -32,6 +33,22 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def bucketed(frame: DataFrame, key: str, label: str) -> DataFrame:
+    """The frame stored in the shared folder in hash buckets of ``key``.
+
+    Joins on the key then read it in place; only the other side is shuffled. The catalog entry
+    that Spark needs to write buckets is dropped at once; the returned frame doesn't need it.
+    """
+    spark = frame.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = f"{new_run_dir(spark, label)}/{label}"
+    name = f"{label}_{uuid.uuid4().hex}"
+    frame.repartition(parts, key).write.bucketBy(parts, key).option("path", path).saveAsTable(name)
+    found = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return found
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """The frame's rows in Spark's checkpoint folder; Spark's cleaner can remove them after use."""
     shared_dir(frame.sparkSession)
