@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm import languages, simhash, toxicity
+from pricelake.llm import languages, quality, simhash, toxicity
 from pricelake.llm.leaks import leaked_passages
 from pricelake.llm.packing import pack
 from pricelake.llm.repeats import LONG_STRINGS, WORD_PASSAGES, without_repeats
@@ -91,3 +91,9 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark passage found in a document, with the number of edits and its place."""
     return leaked_passages(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of four fifths of them."""
+    found = quality.score(read(spark, tables_dir, "documents"), quality.fit(labelled(spark, tables_dir, "quality")))
+    return found.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
