@@ -11,7 +11,7 @@ from pricelake.llm import languages, quality, simhash, toxicity
 from pricelake.llm.leaks import leaked_passages
 from pricelake.llm.packing import pack
 from pricelake.llm.repeats import LONG_STRINGS, WORD_PASSAGES, without_repeats
-from pricelake.llm.tables import read
+from pricelake.llm.tables import read, sample_by_class
 from pricelake.llm.token_files import token_checksums, write_token_files
 from pricelake.llm.vectors import nearest
 from pricelake.session import new_run_dir
@@ -55,15 +55,19 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", kept.alias("held_out"), "lang_pred", "score", "accepted")
 
 
-def labelled(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
-    """Texts of the training documents with one of their 0/1 labels."""
+def labelled(spark: SparkSession, tables_dir: str, label: str, per_label: int) -> DataFrame:
+    """Whole texts of about ``per_label`` training documents with each value of a 0/1 label.
+
+    The sample is drawn from the labels, so only its few rows meet the documents.
+    """
     labels = read(spark, tables_dir, "labels").where(~held_out(5, 0)).groupBy("doc_id").agg(F.max(label).alias(label))
-    return read(spark, tables_dir, "documents").select("doc_id", "text").join(labels.where(F.col(label).isNotNull()), "doc_id")
+    sample = F.broadcast(sample_by_class(labels, label, per_label))
+    return read(spark, tables_dir, "documents").select("doc_id", "text").join(sample, "doc_id")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from the labels of four fifths of them."""
-    found = toxicity.score(read(spark, tables_dir, "documents"), toxicity.fit(labelled(spark, tables_dir, "toxic")))
+    found = toxicity.score(read(spark, tables_dir, "documents"), toxicity.fit(labelled(spark, tables_dir, "toxic", toxicity.SAMPLE_PER_LABEL)))
     return found.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
@@ -95,5 +99,5 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labels of four fifths of them."""
-    found = quality.score(read(spark, tables_dir, "documents"), quality.fit(labelled(spark, tables_dir, "quality")))
+    found = quality.score(read(spark, tables_dir, "documents"), quality.fit(labelled(spark, tables_dir, "quality", quality.SAMPLE_PER_LABEL)))
     return found.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

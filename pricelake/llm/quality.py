@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.llm.subwords import scored
-from pricelake.llm.tables import sample_by_class
 
 PASSAGE = 512  # bytes; every byte of a text lies in one passage
 SAMPLE_PER_LABEL = 2_000  # labelled documents of each label that the model is fitted on
@@ -114,8 +113,11 @@ def train(bags: list[np.ndarray], labels: np.ndarray, epochs: int = 12, rate: fl
     return model
 
 
-def fit(docs: DataFrame, label: str = "quality", per_label: int = SAMPLE_PER_LABEL) -> AttentionModel | None:
-    """Learn a 0/1 label from a bounded sample; None if the rows have no two labels to tell apart."""
+def fit(docs: DataFrame, label: str = "quality") -> AttentionModel | None:
+    """Learn a 0/1 label from a sample of at most about SAMPLE_PER_LABEL documents of each.
+
+    None if the rows have no two labels to tell apart.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,7 +128,7 @@ def fit(docs: DataFrame, label: str = "quality", per_label: int = SAMPLE_PER_LAB
                 found.append(rows.astype("<f2").tobytes())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.binary())], names=["doc_id", "label", "rows"])
 
-    sample = sample_by_class(docs, label, per_label).select(F.col("doc_id").cast("long"), F.col(label).cast("int").alias("label"), "text")
+    sample = docs.where(F.col(label).isNotNull()).select(F.col("doc_id").cast("long"), F.col(label).cast("int").alias("label"), "text")
     rows = sorted(sample.mapInArrow(run, "doc_id long, label int, rows binary").collect())
     labels = np.array([r[1] for r in rows])
     if len(set(labels.tolist())) < 2:

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricelake.llm.subwords import BagClassifier, Grams, bags, scored, train
-from pricelake.llm.tables import sample_by_class
 
 GRAMS = Grams(shortest=3, longest=6, buckets=1 << 18)
 SAMPLE_PER_LABEL = 2_500  # labelled documents of each label that the model is fitted on
 SCHEMA = "doc_id long, score double"
 
 
-def fit(docs: DataFrame, label: str = "toxic", per_label: int = SAMPLE_PER_LABEL) -> BagClassifier | None:
-    """Learn a 0/1 label from a bounded sample; None if the rows have no two labels to tell apart."""
-    found, labels = bags(sample_by_class(docs, label, per_label), label, GRAMS)
+def fit(docs: DataFrame, label: str = "toxic") -> BagClassifier | None:
+    """Learn a 0/1 label from a sample of at most about SAMPLE_PER_LABEL documents of each.
+
+    None if the rows have no two labels to tell apart.
+    """
+    found, labels = bags(docs.where(F.col(label).isNotNull()), label, GRAMS)
     if len(set(labels.tolist())) < 2:
         return None
     return train(found, labels, GRAMS, epochs=14, least_documents=5)
