@@ -10,13 +10,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-dd, then optionally a time after 'T' or a space (seconds and fraction optional),
-# then optionally 'Z' or a +hh:mm / -hh:mm / +hhmm offset. Anything else is rejected.
+# then optionally 'Z' or a +hh:mm / -hh:mm / +hhmm / +hh offset. Anything else is rejected.
 ISO_TIME = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
     r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]+))?)?)?"
-    r"(Z|([+-])([0-9]{2}):?([0-9]{2}))?$"
+    r"(Z|([+-])([0-9]{2})(?::?([0-9]{2}))?)?\z"
 )
 
+WHOLE = 2**31 - 1  # a length that no text exceeds
+
 # Text formats of the run clock and of market times.
 DATE_FORMAT = "yyyy-MM-dd"
 CLOCK_FORMAT = "HH:mm:ss"
@@ -45,14 +47,15 @@ def parse_market_time(c: Column) -> Column:
     arithmetic on those positions (absent fields multiply by 0), with no branches, so
     Spark evaluates each shared piece once per row.
     """
-    rest = F.substring(c, 11, 64)
+    rest = F.substring(c, 11, WHOLE)
     has_time = _flag(F.substring(c, 11, 1).isin("T", " "))
     has_seconds = has_time * _flag(F.substring(c, 17, 1) == ":")
     plus, minus = F.instr(rest, "+"), F.instr(rest, "-")
     sign_at = F.greatest(plus, minus)
     has_offset = F.signum(sign_at).cast("int")
     off_h = _digits(rest, sign_at + 1, 2) * has_offset
-    off_m = _digits(rest, F.lit(-2), 2) * has_offset
+    has_minutes = _flag(F.length(rest) > sign_at + 2)
+    off_m = _digits(rest, F.lit(-2), 2) * has_offset * has_minutes
     sign = F.lit(1) - F.lit(2) * F.signum(minus).cast("int")
     dot = F.instr(c, ".")
     round_up = F.signum(dot).cast("int") * _flag(F.substring(c, dot + 1, 1) >= F.lit("5"))

@@ -80,7 +80,7 @@ def cleaned_from(classified: DataFrame, spellings: DataFrame | None = None) -> D
         "ingest_seq",
         "batch_id",
         F.col("_name").alias("commodity_name"),
-        F.col("_price").try_cast(PRICE).alias("price_usd"),
+        F.col("price_usd").try_cast(PRICE).alias("price_usd"),
         F.col("_ts").alias("timestamp"),
         strip_space(F.col("source")).alias("source"),
         F.year("_ts").alias("year"),

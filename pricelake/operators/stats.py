@@ -18,6 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelake.operators.components import connected_components
+
 # Ship this module's task functions by value, so Python workers need not import the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -231,33 +233,23 @@ def price_density(history: DataFrame, points: int = 200, bins: int = 20) -> Data
     return summed.select("commodity_name", F.col("point").cast("int"), F.col("x").alias("price"), dens.alias("density"))
 
 
-def correlation_clusters(
-    correlations: DataFrame, threshold: float = 0.9, min_shared: int = 10, max_rounds: int = 50
-) -> DataFrame:
+def correlation_clusters(correlations: DataFrame, threshold: float = 0.9, min_shared: int = 10) -> DataFrame:
     """Groups of commodities linked by strong positive correlation.
 
     Two commodities are linked when they share at least ``min_shared`` timestamps and
-    their correlation is at least ``threshold``; clusters are the connected components,
-    found by min-label propagation. Each round is a join and a grouped ``min``; lineage is
-    cut with a reliable checkpoint every few rounds. The cluster is named after its
-    alphabetically first member.
+    their correlation is at least ``threshold``; clusters are the connected components of
+    the links, however long their chains. The cluster is named after its alphabetically
+    first member.
     """
     names = correlations.select(F.col("commodity_a").alias("commodity_name")).distinct()
-    edges = correlations.where(
-        (F.col("commodity_a") != F.col("commodity_b"))
+    links = correlations.where(
+        (F.col("commodity_a") < F.col("commodity_b"))
         & (F.col("n_shared") >= min_shared)
         & (F.col("corr") >= threshold)
-    ).select(F.col("commodity_a").alias("src"), F.col("commodity_b").alias("dst"))
-    labels = names.select("commodity_name", F.col("commodity_name").alias("cluster")).checkpoint()
-    for round_no in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("commodity_name", "src"), "src").select(
-            F.col("dst").alias("commodity_name"), "cluster"
-        )
-        updated = labels.unionByName(offered).groupBy("commodity_name").agg(F.min("cluster").alias("cluster"))
-        updated = updated.checkpoint()
-        changed = updated.join(labels, ["commodity_name", "cluster"], "left_anti").limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
+    ).select(F.col("commodity_a").alias("a"), F.col("commodity_b").alias("b"))
+    found = connected_components(links).withColumnRenamed("node", "commodity_name")
+    labels = names.join(found, "commodity_name", "left").select(
+        "commodity_name", F.coalesce("component", "commodity_name").alias("cluster")
+    )
     size = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(size, "cluster").select("commodity_name", "cluster", F.col("cluster_size").cast("bigint"))

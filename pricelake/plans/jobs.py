@@ -79,15 +79,22 @@ def silver_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_clean_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver with the change restarting in every landed file (one landing at a time)."""
+    """Store Silver with the change restarting in every landed file (one landing at a time)."""
     _prep(spark)
-    return S.silver_clean_per_landing(_bronze(spark, tables_dir))
+    return _written(S.silver_clean_per_landing(_bronze(spark, tables_dir)), "silver_per_landing")
 
 
 def silver_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every Bronze row that cleaning drops, with the first rule it fails (quarantine)."""
+    """Store every Bronze row that cleaning drops, with the first rule it fails (quarantine)."""
     _prep(spark)
-    return S.silver_rejects(_bronze(spark, tables_dir))
+    return _written(S.silver_rejects(_bronze(spark, tables_dir)), "silver_rejects")
+
+
+def _written(rows: DataFrame, table: str) -> DataFrame:
+    """The rows as a new Parquet table in the shared folder, read back."""
+    path = f"{session.new_run_dir(rows.sparkSession, table)}/{table}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def name_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:

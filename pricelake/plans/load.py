@@ -54,18 +54,18 @@ def append_silver(wh: Warehouse, bronze: DataFrame, silver: DataFrame | None = N
     Bronze is parsed once and checkpointed (a reliable checkpoint in the shared checkpoint
     folder); Silver, its change and the rejects are all derived from that copy. Rows
     already stored (by arrival number) are not written again, so repeating a load is
-    harmless. Returns False, writing nothing, when no row survives cleaning.
+    harmless. Returns False, with only the rejects written, when no row survives cleaning.
     """
     classified = S.classify(bronze).checkpoint()
+    keys = ["batch_date", "ingest_seq"]
+    rejects = S.quarantine_from(classified).withColumn("batch_date", batch_date())
+    wh.append_new("silver_rejects", rejects, keys)
     cleaned = S.cleaned_from(classified)
     if cleaned.isEmpty():
         return False
     silver = silver if silver is not None else S.with_change(cleaned)
     stamped = silver.withColumns({"transformed_at": as_timestamp(as_of), "batch_date": batch_date()})
-    keys = ["batch_date", "ingest_seq"]
     wh.append_new("silver_commodity_prices", stamped, keys)
-    rejects = S.quarantine_from(classified).withColumn("batch_date", batch_date())
-    wh.append_new("silver_rejects", rejects, keys)
     return True
 
 

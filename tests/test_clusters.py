@@ -23,3 +23,10 @@ def test_clusters_are_connected_components(spark):
                 groups[x] = merged
     expect = {x: (min(g), len(g)) for x, g in groups.items()}
     assert got == expect
+
+
+def test_a_long_chain_is_one_cluster(spark):
+    names = [f"N{i:03d}" for i in range(200)]
+    rows = [(a, b, 20, 0.95) for x, y in zip(names, names[1:]) for a, b in ((x, y), (y, x))]
+    got = correlation_clusters(spark.createDataFrame(rows, "commodity_a string, commodity_b string, n_shared long, corr double"))
+    assert {(r.cluster, r.cluster_size) for r in got.collect()} == {("N000", 200)}
