@@ -21,24 +21,33 @@ from pricelake.llm.tables import stored, text_runs, texts
 from pricelake.llm.tokens import word_tokenizer
 
 SHARD = 2_000_000  # tokens after which a shard ends with the current document
+LED_TOGETHER = 1_000  # documents with one rarest term that go to one shard, about
+TOKENIZED_AT_ONCE = 1 << 22  # bytes of text
 QUERY_TERMS = 24  # rarest terms of a seed that are looked up
 K1, B = 1.2, 0.75
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """doc_id and the ids of each text with the end id, as little-endian 32-bit integers."""
+    """doc_id, size and ids of each text with the end id; see ``ids_of`` for how they are kept."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_tokenizer(tokenizer, end_id)
         for batch in batches:
             at = 0
-            for run_of_texts in text_runs(batch.column(1)):
-                ids = pa.array(encoder.encode(run_of_texts), pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(ids)), ids], names=["doc_id", "ids"])
+            for run_of_texts in text_runs(batch.column(1), TOKENIZED_AT_ONCE):
+                found = [np.frombuffer(ids, "<u4") for ids in encoder.encode(run_of_texts)]
+                sizes = pa.array([len(ids) for ids in found], pa.int64())
+                ids = pa.array([ids.astype("<u2" if ids.max() < 1 << 16 else "<u4").tobytes() for ids in found], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(ids)), sizes, ids], names=["doc_id", "size", "ids"])
                 at += len(ids)
 
-    return texts(docs).mapInArrow(run, "doc_id long, ids binary")
+    return texts(docs).mapInArrow(run, "doc_id long, size long, ids binary")
+
+
+def ids_of(size: int, kept: bytes) -> np.ndarray:
+    """A document's ids, which take two bytes each where all of them fit, else four."""
+    return np.frombuffer(kept, f"<u{len(kept) // size}")
 
 
 def document_frequencies(tokens: DataFrame) -> DataFrame:
@@ -47,15 +56,15 @@ def document_frequencies(tokens: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                terms = np.unique(np.frombuffer(ids.as_py(), "<u4"))
+            for size, ids in zip(batch.column(0), batch.column(1)):
+                terms = np.unique(ids_of(size.as_py(), ids.as_py()))
                 if terms[-1] >= len(total):
                     total = np.concatenate((total, np.zeros(int(terms[-1]) + 1 - len(total), np.int64)))
                 total[terms] += 1
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["term", "documents"])
 
-    return tokens.select("ids").mapInArrow(run, "term long, documents long").groupBy("term").agg(F.sum("documents").alias("documents"))
+    return tokens.select("size", "ids").mapInArrow(run, "term long, documents long").groupBy("term").agg(F.sum("documents").alias("documents"))
 
 
 class ShardIndex:
@@ -138,16 +147,20 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096) -> Da
     idf[counted["term"]] = np.log(1 + (total - counted["documents"] + 0.5) / (counted["documents"] + 0.5))
     shared = np.zeros_like(idf)
     shared[counted["term"]] = np.where(counted["documents"] > 1, idf[counted["term"]], 0)
-    sent = docs.sparkSession.sparkContext.broadcast((idf, shared))
+    # documents that have a term bound those that it leads, so a common leader is split by its count
+    pieces = np.ones(len(idf), np.int64)
+    pieces[counted["term"]] += counted["documents"] // LED_TOGETHER
+    sent = docs.sparkSession.sparkContext.broadcast((idf, shared, pieces))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weight = sent.value[1]
+        _, weight, pieces = sent.value
         for batch in batches:
-            lead = []
-            for ids in batch.column(1):
-                terms = np.frombuffer(ids.as_py(), "<u4")
+            lead, piece = [], []
+            for doc_id, size, kept in zip(*batch.columns):
+                terms = ids_of(size.as_py(), kept.as_py())
                 lead.append(int(terms[np.argmax(weight[terms])]))
-            yield pa.RecordBatch.from_arrays([pa.array(lead, pa.int64()), *batch.columns], names=["lead", "doc_id", "ids"])
+                piece.append(zlib.crc32(str(doc_id).encode()) % int(pieces[lead[-1]]))
+            yield pa.RecordBatch.from_arrays([pa.array(lead, pa.int64()), pa.array(piece, pa.int64()), *batch.columns], names=["lead", "piece", "doc_id", "size", "ids"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences, ids, docs_here, size = TaskContext.get().partitionId() << 32, [], [], 0
@@ -156,21 +169,21 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096) -> Da
             nonlocal sequences, ids, docs_here, size
             rows = []
             for doc, at, length, sequence, offset in pack_shard(docs_here, sent.value[0], window):
-                crc = zlib.crc32(docs_here[doc][at : at + length].tobytes())
+                crc = zlib.crc32(docs_here[doc][at : at + length].astype("<u4").tobytes())
                 rows.append((ids[doc], at, length, crc, len(docs_here[doc]), sequences + sequence, offset))
             sequences, ids, docs_here, size = rows[-1][5] + 1, [], [], 0
             names = [c.split()[0] for c in SCHEMA.split(", ")]
             return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows)], names=names)
 
         for batch in batches:
-            for doc_id, encoded in zip(batch.column(1), batch.column(2)):
+            for doc_id, length, kept in zip(*(batch.column(name) for name in ("doc_id", "size", "ids"))):
                 ids.append(doc_id.as_py())
-                docs_here.append(np.frombuffer(encoded.as_py(), "<u4"))
+                docs_here.append(ids_of(length.as_py(), kept.as_py()))
                 size += len(docs_here[-1])
                 if size >= SHARD:
                     yield done()
         if ids:
             yield done()
 
-    routed = tokens.mapInArrow(route, "lead long, doc_id long, ids binary")
-    return routed.repartitionByRange("lead", "doc_id").sortWithinPartitions("lead", "doc_id", "ids").mapInArrow(run, SCHEMA)
+    routed = tokens.mapInArrow(route, "lead long, piece long, doc_id long, size long, ids binary")
+    return routed.repartition("lead", "piece").sortWithinPartitions("lead", "piece", "doc_id", "ids").mapInArrow(run, SCHEMA)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 WORD_END = "</w>"
@@ -28,28 +30,33 @@ class WordTokenizer:
         self.closes[[i for piece, i in vocabulary.items() if piece.endswith(WORD_END)]] = True
         self.remember = remember
         self.known: dict[str, bytes] = {"": b""}  # stretches as they stand in texts
-        self.older: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {"": b""}  # lower-case words and punctuation within them
         self.older_parts: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids and the end id, as little-endian unsigned 32-bit integers."""
-        stretches = [t.replace("\n", " ").split(" ") for t in texts]
-        self._learn({w for words in stretches for w in words if w not in self.known})
-        found = self.known.__getitem__
-        out = [b"".join(map(found, words)) + self.end for words in stretches]
+        stretches = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+        coded = stretches.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        self._learn([w for w in words if w not in self.known])
+        found = [self.known[w] for w in words]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        firsts = np.cumsum(sizes) - sizes
+        # the ids of every stretch in turn, gathered from those of the distinct ones
+        order = coded.indices.to_numpy()
+        lengths = sizes[order]
+        ends = np.cumsum(lengths)
+        ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(firsts[order] - ends + lengths, lengths) + np.arange(lengths.sum())]
+        edges = np.concatenate(([0], ends))[stretches.offsets.to_numpy()].tolist()
         if len(self.known) > self.remember:
-            self.known, self.older = {"": b""}, self.known
+            self.known = {"": b""}
         if len(self.parts) > self.remember:
             self.parts, self.older_parts = {"": b""}, self.parts
-        return out
+        return [ids[a:b].tobytes() + self.end for a, b in zip(edges, edges[1:])]
 
-    def _learn(self, new: set[str]) -> None:
+    def _learn(self, new: list[str]) -> None:
         split, letters, others = {}, set(), set()
         for word in new:
-            if word in self.older:
-                self.known[word] = self.older[word]
-                continue
             core = word.rstrip(PUNCTUATION)
             tail = word[len(core) :]
             if core and not core.isalpha():
