@@ -57,10 +57,10 @@ def document_frequencies(tokens: DataFrame) -> DataFrame:
         total = np.zeros(1, np.int64)
         for batch in batches:
             for size, ids in zip(batch.column(0), batch.column(1)):
-                terms = np.unique(ids_of(size.as_py(), ids.as_py()))
-                if terms[-1] >= len(total):
-                    total = np.concatenate((total, np.zeros(int(terms[-1]) + 1 - len(total), np.int64)))
-                total[terms] += 1
+                terms = ids_of(size.as_py(), ids.as_py())
+                if terms.max() >= len(total):
+                    total = np.concatenate((total, np.zeros(int(terms.max()) + 1 - len(total), np.int64)))
+                total[terms] += 1  # once for a term, however often the document has it
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["term", "documents"])
 

@@ -29,60 +29,49 @@ class WordTokenizer:
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for piece, i in vocabulary.items() if piece.endswith(WORD_END)]] = True
         self.remember = remember
-        self.known: dict[str, bytes] = {"": b""}  # stretches as they stand in texts
-        self.parts: dict[str, bytes] = {"": b""}  # lower-case words and punctuation within them
-        self.older_parts: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}  # words and the punctuation after them
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids and the end id, as little-endian unsigned 32-bit integers."""
         stretches = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
         coded = stretches.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        self._learn([w for w in words if w not in self.known])
-        found = [self.known[w] for w in words]
+        parts = pa.chunked_array(self._parted(coded.dictionary)).combine_chunks().dictionary_encode()
+        found = self._found(parts.dictionary.to_pylist())
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        firsts = np.cumsum(sizes) - sizes
-        # the ids of every stretch in turn, gathered from those of the distinct ones
+        ids = np.frombuffer(b"".join(found), "<u4")
+        # first the distinct stretches from their parts, then the texts from their stretches
+        order = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+        ids, sizes = _gathered(ids, sizes, order), sizes[order].reshape(-1, 2).sum(axis=1)
         order = coded.indices.to_numpy()
-        lengths = sizes[order]
-        ends = np.cumsum(lengths)
-        ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(firsts[order] - ends + lengths, lengths) + np.arange(lengths.sum())]
-        edges = np.concatenate(([0], ends))[stretches.offsets.to_numpy()].tolist()
-        if len(self.known) > self.remember:
-            self.known = {"": b""}
-        if len(self.parts) > self.remember:
-            self.parts, self.older_parts = {"": b""}, self.parts
+        ids = _gathered(ids, sizes, order)
+        edges = np.concatenate(([0], np.cumsum(sizes[order])))[stretches.offsets.to_numpy()].tolist()
         return [ids[a:b].tobytes() + self.end for a, b in zip(edges, edges[1:])]
 
-    def _learn(self, new: list[str]) -> None:
-        split, letters, others = {}, set(), set()
-        for word in new:
-            core = word.rstrip(PUNCTUATION)
-            tail = word[len(core) :]
-            if core and not core.isalpha():
-                core, tail = word, ""
-            elif core.isascii():
-                core = core.lower()
-            split[word] = core, tail
-            for part in (core, tail):
-                if part not in self.parts:
-                    if part in self.older_parts:
-                        self.parts[part] = self.older_parts[part]
-                    else:
-                        (letters if part.isalpha() else others).add(part)
-        self._encode_letters(list(letters))
-        self._encode_each(list(others))
-        for word, (core, tail) in split.items():
-            self.known[word] = self.parts[core] + self.parts[tail]
+    def _parted(self, stretches: pa.Array) -> list[pa.Array]:
+        """Each stretch as a word and one punctuation mark after it, or whole and an empty text."""
+        words = pc.utf8_rtrim(stretches, PUNCTUATION)
+        marks = pc.subtract(pc.utf8_length(stretches), pc.utf8_length(words))
+        parted = pc.and_(pc.equal(marks, 1), pc.or_(pc.utf8_is_alpha(words), pc.equal(words, "")))
+        words = pc.if_else(parted, words, stretches)
+        plain = pc.and_(pc.string_is_ascii(words), pc.utf8_is_alpha(words))
+        return [pc.if_else(plain, pc.ascii_lower(words), words), pc.if_else(parted, pc.utf8_slice_codeunits(stretches, -1), "")]
+
+    def _found(self, parts: list[str]) -> list[bytes]:
+        if len(self.parts) > self.remember:
+            self.parts = {"": b""}
+        new = [p for p in parts if p not in self.parts]
+        self._encode_letters([p for p in new if p.isalpha()])
+        self._encode_each([p for p in new if not p.isalpha()])
+        return [self.parts[p] for p in parts]
 
     def _encode_each(self, words: list[str]) -> None:
         for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
             self.parts[word] = np.array(found.ids, "<u4").tobytes()
 
     def _encode_letters(self, words: list[str]) -> None:
-        for start in range(0, len(words), 500):
-            some = words[start : start + 500]
-            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
+        runs = [words[start : start + 500] for start in range(0, len(words), 500)]
+        for some, found in zip(runs, self.tokenizer.encode_batch_fast([" ".join(r) for r in runs], add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
             ends = ((np.flatnonzero(self.closes[ids]) + 1) * 4).tolist()
             if len(ends) != len(some):  # a letter that the tokenizer doesn't count as one
                 self._encode_each(some)
@@ -93,6 +82,13 @@ class WordTokenizer:
                 begin = end
 
 
+def _gathered(ids: np.ndarray, sizes: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Runs of ``ids``, which follow each other with these sizes, in a new order."""
+    lengths = sizes[order]
+    shift = (np.cumsum(sizes) - sizes)[order] - (np.cumsum(lengths) - lengths)
+    return ids[np.repeat(shift, lengths) + np.arange(lengths.sum())]
+
+
 @cache
 def word_tokenizer(path: str, end_id: int) -> WordTokenizer:
     """One tokenizer for all tasks that a worker process runs in turn, with the words it knows."""
