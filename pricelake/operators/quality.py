@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelake.functions.text import normalize_name
 from pricelake.functions.times import BATCH_FORMAT, parse_market_time, whole_hours_between
 from pricelake.operators.analytics import latest_per_commodity
 from pricelake.operators.silver import REQUIRED
@@ -247,3 +248,12 @@ def price_jumps(silver: DataFrame, threshold_pct: float = 5.0) -> DataFrame:
     return silver.where(F.abs(F.col("price_change_pct")) >= F.lit(threshold_pct)).select(
         "ingest_seq", "commodity_name", "timestamp", "price_usd", "price_change_pct"
     )
+
+
+def catalog_without_gold(catalog: DataFrame, bars: DataFrame, dim_c: DataFrame, dim_t: DataFrame, fact: DataFrame) -> DataFrame:
+    """Instruments with bars whose cleaned name has no fact at a known time, with their last bar."""
+    priced = fact.join(dim_t, "time_id", "left_semi").select("commodity_id").distinct()
+    names = dim_c.join(priced, "commodity_id", "left_semi").select(F.col("commodity_name").alias("_cleaned"))
+    last = bars.groupBy("ticker").agg(F.max("bar_ts").alias("last_bar_ts"))
+    waiting = catalog.withColumn("_cleaned", normalize_name(F.col("commodity_name"))).join(names, "_cleaned", "left_anti")
+    return waiting.join(last, "ticker").select("ticker", "commodity_name", "last_bar_ts")

@@ -7,6 +7,8 @@ commodity does not serialise the job.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,11 +121,33 @@ def silver_clean_per_landing(bronze: DataFrame) -> DataFrame:
     """Silver as produced one landed file at a time: the change restarts in every landing
     (all rows sharing ``file_name`` and ``landed_at``). A landing is one snapshot file, so
     the window per (landing, name) is bounded by the file's size."""
-    rows = cleaned_rows(bronze)
+    return change_per_landing(cleaned_rows(bronze)).select(*SILVER_COLUMNS)
+
+
+def change_per_landing(rows: DataFrame) -> DataFrame:
+    """Cleaned rows with the change from the previous price within the row's landing."""
     w = Window.partitionBy("file_name", "landed_at", "commodity_name").orderBy("timestamp", "ingest_seq")
     return rows.withColumn("_prev", F.lag("_price").over(w)).withColumn(
         "price_change_pct", _change("_price", "_prev")
-    ).select(*SILVER_COLUMNS)
+    )
+
+
+def silver_gaps(silver: DataFrame, min_gap: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
+    """Neighbouring market times of a name that lie more than ``min_gap`` apart (feed outages)."""
+    times = previous_value(
+        silver.select("commodity_name", "timestamp").distinct(),
+        keys=["commodity_name"],
+        order=[F.col("timestamp")],
+        bucket=hour_of(F.col("timestamp")),
+        value="timestamp",
+        out="gap_start",
+    )
+    return times.where(F.col("timestamp") > F.col("gap_start") + F.lit(min_gap)).select(
+        "commodity_name",
+        "gap_start",
+        F.col("timestamp").alias("gap_end"),
+        F.timestamp_diff("SECOND", F.col("gap_start"), F.col("timestamp")).alias("gap_seconds"),
+    )
 
 
 def silver_rejects(bronze: DataFrame) -> DataFrame:
@@ -176,10 +200,11 @@ def restrict_to_catalog(silver: DataFrame, catalog: DataFrame) -> DataFrame:
     return silver.join(names, "commodity_name", "left_semi").select(*silver.columns)
 
 
-def late_rows(silver: DataFrame, seq_bucket: int) -> DataFrame:
+def late_rows(silver: DataFrame, seq_bucket: int = 100_000) -> DataFrame:
     """Rows that arrived after a newer observation of the same name had already arrived.
 
     ``seq_bucket`` is the width of the arrival-number ranges the per-name scan is split by.
+    It bounds the rows of one window, however large the table grows.
     """
     from pricelake.operators.ordered import max_before
 

@@ -115,17 +115,16 @@ def restrict_to_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.restrict_to_catalog(_silver(spark, tables_dir), read_table(spark, tables_dir, "commodity_catalog"))
 
 
-def late_rows(spark: SparkSession, tables_dir: str, target_buckets: int = 4096) -> DataFrame:
-    """Silver rows that arrived after a newer observation of the same name.
+def late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows that arrived after a newer observation of the same name."""
+    _prep(spark)
+    return S.late_rows(S.cleaned_rows(_bronze(spark, tables_dir)))
 
-    The arrival-number range is read once (one small aggregate) to size the buckets that
-    split each name's arrival-ordered scan.
-    """
+
+def silver_gaps(spark: SparkSession, tables_dir: str, min_gap: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
+    """Feed outages: neighbouring Silver times of a commodity more than ``min_gap`` apart."""
     _prep(spark)
-    bronze = _bronze(spark, tables_dir)
-    lo, hi = bronze.agg(F.min("ingest_seq"), F.max("ingest_seq")).first()
-    width = max(1, ((hi or 0) - (lo or 0)) // target_buckets + 1)
-    return S.late_rows(S.cleaned_rows(bronze), width)
+    return S.silver_gaps(S.cleaned_rows(_bronze(spark, tables_dir)), min_gap)
 
 
 def group_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,6 +253,13 @@ def freshness_hours(spark: SparkSession, tables_dir: str, as_of=None) -> DataFra
     return Q.freshness_hours(_history(spark, tables_dir), _as_of(as_of))
 
 
+def catalog_without_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog instruments that have bars but no Gold price yet, with the time of their last bar."""
+    _prep(spark)
+    bars = read_table(spark, tables_dir, "price_bars")
+    return Q.catalog_without_gold(_catalog(spark, tables_dir), bars, *_star(spark, tables_dir))
+
+
 # ---- Gold loads -----------------------------------------------------------------------
 
 
