@@ -23,6 +23,9 @@ from pricelake.operators.components import connected_components
 # Ship this module's task functions by value, so Python workers need not import the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Timestamps in a slice, about: with the block size this bounds the matrices of one group.
+TIMES_PER_SLICE = 4096
+
 _MOMENTS = "i INT, j INT, n BIGINT, sx DOUBLE, sy DOUBLE, sxx DOUBLE, syy DOUBLE, sxy DOUBLE, " \
     "min_x DOUBLE, max_x DOUBLE, min_y DOUBLE, max_y DOUBLE"
 
@@ -94,7 +97,8 @@ def price_correlation(history: DataFrame, block_size: int = 256, time_slices: in
     pairs_per_slice = blocks * (blocks + 1) // 2
     if time_slices is None:
         shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        time_slices = max(1, shuffle // pairs_per_slice)
+        instants = history.agg(F.approx_count_distinct("full_timestamp")).first()[0]
+        time_slices = max(1, shuffle // pairs_per_slice, math.ceil(instants / TIMES_PER_SLICE))
 
     rows = prices.join(names.select("commodity_name", "idx", "center"), "commodity_name").select(
         "ts", "idx", (F.col("x") - F.col("center")).alias("x"), F.floor(F.col("idx") / block_size).cast("int").alias("blk")

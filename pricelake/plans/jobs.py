@@ -22,7 +22,7 @@ from pricelake.operators import quotes as QT
 from pricelake.operators import stats as ST
 from pricelake.plans import load as L
 from pricelake.plans import refresh as R
-from pricelake.plans.warehouse import Warehouse
+from pricelake.plans.warehouse import TABLES, Warehouse
 from pricelake.sources import snapshots as SN
 from pricelake.sources.tables import read_bars, read_table, table_path
 
@@ -309,13 +309,15 @@ def gold_snapshot_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def warehouse_tables_setup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Declare the warehouse tables in a fresh folder; a second call changes nothing.
+    """Declare the warehouse tables in a fresh folder and count the rows that each starts with.
 
-    The landed tables are the warehouse's starting Gold, read in place.
+    The landed tables are the warehouse's starting Gold, read in place. Declaring the tables
+    again changes nothing.
     """
     _prep(spark)
     wh = _seeded_warehouse(spark, tables_dir, "tables")
-    return wh.setup()
+    rows = Q.labelled_counts({name: wh.table(name) for name in TABLES}, "table_name", "rows_count")
+    return wh.setup().join(rows, "table_name")
 
 
 # ---- Gold analytics -------------------------------------------------------------------
