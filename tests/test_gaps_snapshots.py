@@ -1,7 +1,8 @@
-"""Feed gaps, instruments without a price, and reading back the snapshots that runs write."""
+"""Feed gaps, instruments without a price, the price matrix, and reading back written snapshots."""
 
 import datetime as dt
 
+from pricelake.operators.analytics import price_pivot
 from pricelake.operators.quality import catalog_without_gold
 from pricelake.operators.silver import silver_gaps
 from pricelake.plans.refresh import run_quotes
@@ -34,3 +35,10 @@ def test_a_run_s_snapshot_can_be_read_back(spark, tmp_path):
         run_quotes(spark, bars, catalog, str(tmp_path), dt.datetime(2026, 9, 1, hour), label=f"feed {hour}")
     (row,) = read_newest_snapshot(spark, f"{tmp_path}/bronze").collect()
     assert (row["commodity_name"], float(row["price_usd"]), row["source"]) == ("Gold", 2.5, "feed 10")
+
+
+def test_pivot_averages_and_leaves_gaps(spark):
+    rows = [("Gold", 1, 10.0), ("Gold", 1, 20.0), ("Tin", 1, 5.0), ("Gold", 2, 7.0)]
+    history = spark.createDataFrame([(n, dt.datetime(2026, 9, d), p) for n, d, p in rows], "commodity_name string, full_timestamp timestamp, price_usd double")
+    found = [(r["timestamp"].day, r["Gold"], r["Tin"]) for r in price_pivot(history).orderBy("timestamp").collect()]
+    assert found == [(1, 15.0, 5.0), (2, 7.0, None)]
