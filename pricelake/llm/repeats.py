@@ -19,6 +19,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.llm.tables import bucketed, stored, text_runs, texts
+from pricelake.llm.tables import bucketed, rows_with, stored, text_runs, texts
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -65,15 +66,22 @@ class Sequence:
     def __init__(self, text: bytes, words: bool):
         self.words = words
         if words:
-            parts = text.split()
-            self.data = b" ".join(parts)
-            ends = np.cumsum(np.array([len(p) + 1 for p in parts], np.int64))
-            self.starts, self.ends = np.concatenate(([0], ends[:-1])).tolist() if parts else [], (ends - 1).tolist()
-            self.symbols = np.array([zlib.crc32(p) for p in parts], np.uint64)
+            self.parts = text.split()
+            self.data = b" ".join(self.parts)
+            self.size = len(self.parts)
+            lengths = np.fromiter(map(len, self.parts), np.int64, self.size)
+            self.ends = np.cumsum(lengths + 1) - 1
+            self.starts = self.ends - lengths
         else:
             self.data = text
-            self.symbols = np.frombuffer(text, np.uint8)
-        self.size = len(self.symbols)
+            self.size = len(text)
+
+    @cached_property
+    def symbols(self) -> np.ndarray:
+        """A number for each unit, for the rolling hash."""
+        if self.words:
+            return np.fromiter(map(zlib.crc32, self.parts), np.uint64, self.size)
+        return np.frombuffer(self.data, np.uint8)
 
     def key(self, first: int, last: int) -> int:
         """Hash of the units from ``first`` up to ``last``, which may lie outside the text."""
@@ -160,12 +168,14 @@ def _parse(packed: DataFrame, unit: Unit) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
-                rows = []
-                for doc_id, size, text in zip(*(batch.column(i).slice(start, 500).to_pylist() for i in range(3))):
-                    text = Sequence(unpack(text, size), unit.words)
-                    for trigger, low, high in triggers(text.symbols, unit).tolist():
-                        rows.append((doc_id, _signed(text.key(trigger, trigger + unit.seed)), trigger, low, high))
-                yield _batch(rows, _PARSE)
+                some, seeds, found = batch.slice(start, 500), [], []
+                for size, packed in zip(some.column(1).to_pylist(), some.column(2)):
+                    text = Sequence(unpack(packed.as_py(), size), unit.words)
+                    found.append(triggers(text.symbols, unit))
+                    seeds += [text.key(t, t + unit.seed) for t in found[-1][:, 0].tolist()]
+                doc_id = np.repeat(some.column(0).to_numpy(), [len(f) for f in found])
+                columns = doc_id, np.array(seeds, np.uint64).view(np.int64), *np.concatenate(found).T.astype(np.int32, order="C")
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[c.split()[0] for c in _PARSE.split(", ")])
 
     return packed.mapInArrow(run, _PARSE)
 
@@ -196,8 +206,8 @@ def repeated_windows(packed: DataFrame, unit: Unit) -> DataFrame:
     parse = stored(_parse(packed, unit), "parse")
     places = [F.count("*").alias("n"), F.min("doc_id").alias("least"), F.max("doc_id").alias("most")]
     again = F.col("least") < F.col("most") if unit.earlier else F.col("n") > 1
-    seeds = parse.groupBy("seed").agg(*places).where(again).select("seed")
-    still_open = parse.join(seeds, "seed").select("doc_id", "trigger", "low", "high")
+    seeds = stored(parse.groupBy("seed").agg(*places).where(again).select("seed", "n"), "seeds")
+    still_open = rows_with(parse, seeds, "seed").select("doc_id", "trigger", "low", "high")
     good = None
     for size in unit.blocks:
         ranges = still_open.groupBy("doc_id").agg(F.collect_list(F.struct("trigger", "low", "high")).alias("ranges"))

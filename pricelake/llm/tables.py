@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from pricelake.session import new_run_dir, shared_dir
 
+FREQUENT = 1_000  # keys that can be told apart as frequent, at most
+
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -49,6 +51,18 @@ def bucketed(frame: DataFrame, key: str, label: str) -> DataFrame:
     return found
 
 
+def rows_with(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` stands in ``keys``: a stored table of distinct keys with ``n``, the rows that hold each.
+
+    Fewer than FREQUENT keys can hold more than a FREQUENT-th of all rows each. These are broadcast,
+    so that their rows stay where they are, however many they are; only the rest is shuffled.
+    """
+    often = F.col("n") > rows.count() / FREQUENT
+    frequent, rare = F.broadcast(keys.where(often).select(key)), keys.where(~often).select(key)
+    others = rows.join(frequent, key, "left_anti").join(rare, key, "left_semi")
+    return rows.join(frequent, key, "left_semi").unionByName(others)
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """The frame's rows in Spark's checkpoint folder; Spark's cleaner can remove them after use."""
     shared_dir(frame.sparkSession)
