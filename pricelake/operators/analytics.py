@@ -191,6 +191,40 @@ def daily_price_change(history: DataFrame) -> DataFrame:
     return with_prev.select("commodity_name", "price_date", "close", "prev_close", change.alias("change_pct"))
 
 
+def group_price_index(history: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Daily mean level of each catalog group's commodities, each 100 on its first day.
+
+    A day without a price keeps the commodity's last one, up to the latest day of any commodity.
+    The windows see one row per commodity and day, so they are bounded by the calendar.
+    """
+    daily = daily_last_price(history).select("commodity_name", "price_date", F.col("price_usd").cast("double").alias("price"))
+    days = Window.partitionBy("commodity_name").orderBy("price_date")
+    next_day = F.lead("price_date").over(days)
+    last_day = daily.agg(F.max("price_date")).scalar()
+    levels = daily.select(
+        "commodity_name",
+        F.col("price_date").alias("_priced"),
+        F.try_divide(F.lit(100.0) * F.col("price"), F.first("price").over(days)).alias("level"),
+        next_day.alias("_next"),
+    ).withColumn("_until", F.coalesce(F.date_sub("_next", 1), last_day))
+    groups = catalog.groupBy("commodity_name").agg(F.max("commodity_group").alias("commodity_group"))
+    return (
+        levels.join(groups, "commodity_name", "left")
+        .select(
+            F.coalesce("commodity_group", F.lit("Other")).alias("commodity_group"),
+            F.explode(F.sequence("_priced", "_until")).alias("price_date"),
+            "_priced",
+            "level",
+        )
+        .groupBy("commodity_group", "price_date")
+        .agg(
+            F.avg("level").alias("index_level"),
+            F.count(F.lit(1)).alias("members"),
+            F.count_if(F.col("price_date") == F.col("_priced")).alias("priced"),
+        )
+    )
+
+
 def approx_price_quantiles(silver: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate 5th, 50th and 95th percentiles of each commodity's prices, exact count.
 

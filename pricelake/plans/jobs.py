@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from pricelake import session
 from pricelake.operators import analytics as A
 from pricelake.operators import gold as G
+from pricelake.operators import price_checks as PC
 from pricelake.operators import quality as Q
 from pricelake.operators import silver as S
 from pricelake.operators import quote_history as QH
 from pricelake.operators import quotes as QT
 from pricelake.operators import stats as ST
+from pricelake.operators.backfill import bar_observations
 from pricelake.plans import load as L
 from pricelake.plans import refresh as R
 from pricelake.plans.warehouse import TABLES, Warehouse
@@ -127,6 +129,19 @@ def silver_gaps(spark: SparkSession, tables_dir: str, min_gap: dt.timedelta = dt
     return S.silver_gaps(S.cleaned_rows(_bronze(spark, tables_dir)), min_gap)
 
 
+def silver_bar_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every Silver price beside the market bar of its time, to expose wrong or stale prices."""
+    _prep(spark)
+    bars, catalog = read_table(spark, tables_dir, "price_bars"), _catalog(spark, tables_dir)
+    return PC.silver_bar_check(S.cleaned_rows(_bronze(spark, tables_dir)), bars, catalog)
+
+
+def price_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prices that later rows restated but Gold ignores, since its load keeps the first one."""
+    _prep(spark)
+    return PC.price_corrections(S.cleaned_rows(_bronze(spark, tables_dir)), _history(spark, tables_dir))
+
+
 def group_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every cleaned name with its catalog group, or 'Other'."""
     _prep(spark)
@@ -290,6 +305,15 @@ def gold_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.gold_history(wh.table("dim_commodity"), wh.table("dim_time"), wh.table("fact_commodity_price"))
 
 
+def gold_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extend the landed star with the whole history of market bars and return its history."""
+    _prep(spark)
+    wh = _seeded_warehouse(spark, tables_dir, "gold-backfill")
+    bars = read_table(spark, tables_dir, "price_bars")
+    L.extend_gold(wh, bar_observations(bars, _catalog(spark, tables_dir)).checkpoint())
+    return G.gold_history(wh.table("dim_commodity"), wh.table("dim_time"), wh.table("fact_commodity_price"))
+
+
 def gold_full_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the star from Silver alone into a fresh warehouse and return its history."""
     _prep(spark)
@@ -359,6 +383,12 @@ def group_latest_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.group_latest_prices(_history(spark, tables_dir), read_table(spark, tables_dir, "commodity_catalog"))
 
 
+def group_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily price index of each commodity group, whatever its members' price levels."""
+    _prep(spark)
+    return A.group_price_index(_history(spark, tables_dir), _catalog(spark, tables_dir))
+
+
 def gold_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The Gold history in time order, numbered."""
     _prep(spark)
