@@ -1,15 +1,17 @@
 """Packing documents into training sequences beside the documents that BM25 finds most alike.
 
-Documents are routed to shards by their rarest term, so that related ones tend to meet. Each
-shard has its own inverted index with corpus-wide document frequencies. A seed document opens a
+Documents are put in order of the terms that weigh most in them, and the order is cut into shards,
+so that related ones tend to meet, however large the corpus is. Each shard has its own inverted index with corpus-wide document frequencies. A seed document opens a
 window; its unused neighbours follow, best first, until the window is full. The last document is
 cut there, and its rest opens the next window, so only the end of a shard can need padding.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +23,16 @@ from pricelake.llm.tables import stored, text_runs, texts
 from pricelake.llm.tokens import word_tokenizer
 
 SHARD = 2_000_000  # tokens after which a shard ends with the current document
-LED_TOGETHER = 1_000  # documents with one rarest term that go to one shard, about
+RANGE = SHARD * 3 // 4  # tokens in a range of the order, about; seldom more than a shard
+MOST_RANGES = 20_000  # a larger corpus has several shards in each range
+SAMPLED = 40  # documents of a range that its bounds are estimated from
+LEADING = 4  # terms that set a document's place in the order
+COMMON = 0.01  # share of documents that have a leading term; rarer ones lead only where these lack
 TOKENIZED_AT_ONCE = 1 << 22  # bytes of text
 QUERY_TERMS = 24  # rarest terms of a seed that are looked up
 K1, B = 1.2, 0.75
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+PLACED = "place binary, doc_id long, size long, ids binary"
 
 
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
@@ -67,6 +74,16 @@ def document_frequencies(tokens: DataFrame) -> DataFrame:
     return tokens.select("size", "ids").mapInArrow(run, "term long, documents long").groupBy("term").agg(F.sum("documents").alias("documents"))
 
 
+def place_of(doc_id: int, terms: np.ndarray, idf: np.ndarray, common: np.ndarray, mean: float) -> bytes:
+    """Where a document stands in the order: its heaviest terms by BM25, then a hash that parts equal ones."""
+    size, terms = len(terms), np.sort(terms)
+    first = np.flatnonzero(np.concatenate(([True], terms[1:] != terms[:-1])))
+    counts, terms = np.diff(first, append=size), terms[first]
+    weight = idf[terms] * counts / (counts + K1 * (1 - B + B * size / mean))
+    lead = terms[np.lexsort((-weight, ~common[terms]))[:LEADING]]
+    return np.array([*lead, *[0] * (LEADING - len(lead)), zlib.crc32(str(doc_id).encode())], ">u4").tobytes()
+
+
 class ShardIndex:
     """BM25 postings of one shard; scores of all its documents for a seed's rarest terms."""
 
@@ -132,6 +149,19 @@ def pack_shard(docs: list[np.ndarray], idf: np.ndarray, window: int) -> Iterator
                 sequence, offset = sequence + 1, 0
 
 
+def range_bounds(tokens: DataFrame, placed: Callable, ranges: int, total: int) -> list[bytes]:
+    """Places that cut the order into ranges of about as many tokens each, from a sample of documents."""
+    if ranges == 1:
+        return []
+    point = F.pmod(F.xxhash64(F.lit("range"), "doc_id", "size"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    sample = tokens.where(point < ranges * SAMPLED / total).mapInArrow(placed, PLACED).select("place", "size")
+    rows = sorted((bytes(r["place"]), r["size"]) for r in sample.collect())
+    if not rows:
+        return []
+    sizes = np.cumsum([n for _, n in rows])
+    return [rows[i][0] for i in np.searchsorted(sizes, sizes[-1] * np.arange(1, ranges) / ranges)]
+
+
 def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096) -> DataFrame:
     """One row per piece of a document with its place in a sequence of at most ``window`` tokens.
 
@@ -143,24 +173,24 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096) -> Da
     # the vocabulary bounds this table, not the corpus
     counted = document_frequencies(tokens).toPandas()
     idf = np.zeros(int(counted["term"].max()) + 1 if len(counted) else 1, np.float32)
-    total = tokens.count()
+    total, size = tokens.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     idf[counted["term"]] = np.log(1 + (total - counted["documents"] + 0.5) / (counted["documents"] + 0.5))
-    shared = np.zeros_like(idf)
-    shared[counted["term"]] = np.where(counted["documents"] > 1, idf[counted["term"]], 0)
-    # documents that have a term bound those that it leads, so a common leader is split by its count
-    pieces = np.ones(len(idf), np.int64)
-    pieces[counted["term"]] += counted["documents"] // LED_TOGETHER
-    sent = docs.sparkSession.sparkContext.broadcast((idf, shared, pieces))
+    common = np.zeros(len(idf), bool)
+    common[counted["term"]] = counted["documents"] >= max(2, COMMON * total)
+    sent = docs.sparkSession.sparkContext.broadcast((idf, common, size / max(total, 1)))
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, weight, pieces = sent.value
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lead, piece = [], []
-            for doc_id, size, kept in zip(*batch.columns):
-                terms = ids_of(size.as_py(), kept.as_py())
-                lead.append(int(terms[np.argmax(weight[terms])]))
-                piece.append(zlib.crc32(str(doc_id).encode()) % int(pieces[lead[-1]]))
-            yield pa.RecordBatch.from_arrays([pa.array(lead, pa.int64()), pa.array(piece, pa.int64()), *batch.columns], names=["lead", "piece", "doc_id", "size", "ids"])
+            places = [place_of(d.as_py(), ids_of(n.as_py(), kept.as_py()), *sent.value) for d, n, kept in zip(*batch.columns)]
+            yield pa.RecordBatch.from_arrays([pa.array(places, pa.binary()), *batch.columns], names=["place", "doc_id", "size", "ids"])
+
+    ranges = min(max(1, math.ceil(size / RANGE)), MOST_RANGES)
+    bounds = docs.sparkSession.sparkContext.broadcast(range_bounds(tokens, placed, ranges, total))
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in placed(batches):
+            at = [bisect_right(bounds.value, place.as_py()) for place in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), *batch.columns], names=["range", *batch.schema.names])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences, ids, docs_here, size = TaskContext.get().partitionId() << 32, [], [], 0
@@ -185,5 +215,5 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096) -> Da
         if ids:
             yield done()
 
-    routed = tokens.mapInArrow(route, "lead long, piece long, doc_id long, size long, ids binary")
-    return routed.repartition("lead", "piece").sortWithinPartitions("lead", "piece", "doc_id", "ids").mapInArrow(run, SCHEMA)
+    routed = tokens.mapInArrow(route, f"range int, {PLACED}")
+    return routed.repartitionById(ranges, "range").sortWithinPartitions("place", "doc_id", "ids").mapInArrow(run, SCHEMA)

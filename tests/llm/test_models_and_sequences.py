@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from pricelake.llm import languages, quality, toxicity
+from pricelake.llm import languages, packing, quality, toxicity
 from pricelake.llm.packing import pack
 from pricelake.llm.token_files import read_token_files, token_checksums, write_token_files
 from pricelake.llm.vectors import nearest
@@ -49,6 +49,24 @@ def test_packing_places_every_token_once(spark, expected):
         assert size <= 1024 and size & (size - 1) == 0
 
 
+def test_alike_documents_share_a_shard_in_a_large_corpus(spark, expected, monkeypatch):
+    """Pairs of equal texts among 3,000 that all have the same rarest term."""
+    monkeypatch.setattr(packing, "SHARD", 20_000)
+    monkeypatch.setattr(packing, "RANGE", 15_000, raising=False)
+    picker, words = random.Random(4), "river stone cloud market garden window silver forest summer bridge letter engine".split()
+    texts = [" ".join(picker.choices(words, [picker.random() ** 4 for _ in words], k=30)) + " zebra" for _ in range(1500)]
+    docs = spark.createDataFrame([(i, texts[i % 1500]) for i in range(3000)], "doc_id long, text string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # sequence ids then tell tasks apart
+    try:
+        rows = pack(docs, expected[0], 2, window=256).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(r["length"] for r in rows) == sum(r["doc_tokens"] for r in rows if r["start"] == 0)
+    shard = {r["doc_id"]: r["sequence_id"] >> 32 for r in rows}
+    assert len(set(shard.values())) > 4
+    assert sum(shard[i] == shard[i + 1500] for i in range(1500)) > 1450
+
+
 def test_nearest_equals_brute_force_with_ties_and_odd_vectors(spark):
     picker = np.random.default_rng(2)
     vectors = picker.normal(size=(120, 8)).astype(np.float32)
