@@ -29,7 +29,7 @@ SAMPLED = 40  # documents of a range that its bounds are estimated from
 LEADING = 4  # terms that set a document's place in the order
 COMMON = 0.01  # share of documents that have a leading term; rarer ones lead only where these lack
 TOKENIZED_AT_ONCE = 1 << 22  # bytes of text
-QUERY_TERMS = 24  # rarest terms of a seed that are looked up
+DENSE = 8  # a term that more than one in so many documents of a shard have gets a row of weights for all
 K1, B = 1.2, 0.75
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 PLACED = "place binary, doc_id long, size long, ids binary"
@@ -74,18 +74,26 @@ def document_frequencies(tokens: DataFrame) -> DataFrame:
     return tokens.select("size", "ids").mapInArrow(run, "term long, documents long").groupBy("term").agg(F.sum("documents").alias("documents"))
 
 
+def distinct(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each term of a document once, and how often it occurs."""
+    terms = np.sort(terms, kind="stable")  # a radix sort where ids take two bytes
+    ends = np.append(np.flatnonzero(terms[1:] != terms[:-1]), len(terms) - 1)
+    counts = ends.copy()
+    counts[1:] -= ends[:-1]
+    counts[0] += 1
+    return terms[ends], counts
+
+
 def place_of(doc_id: int, terms: np.ndarray, idf: np.ndarray, common: np.ndarray, mean: float) -> bytes:
     """Where a document stands in the order: its heaviest terms by BM25, then a hash that parts equal ones."""
-    size, terms = len(terms), np.sort(terms)
-    first = np.flatnonzero(np.concatenate(([True], terms[1:] != terms[:-1])))
-    counts, terms = np.diff(first, append=size), terms[first]
+    size, (terms, counts) = len(terms), distinct(terms)
     weight = idf[terms] * counts / (counts + K1 * (1 - B + B * size / mean))
     lead = terms[np.lexsort((-weight, ~common[terms]))[:LEADING]]
     return np.array([*lead, *[0] * (LEADING - len(lead)), zlib.crc32(str(doc_id).encode())], ">u4").tobytes()
 
 
 class ShardIndex:
-    """BM25 postings of one shard; scores of all its documents for a seed's rarest terms."""
+    """BM25 postings of one shard; scores of all its documents for all terms of a seed."""
 
     def __init__(self, docs: list[np.ndarray], idf: np.ndarray):
         sizes = np.array([len(d) for d in docs])
@@ -93,19 +101,26 @@ class ShardIndex:
         keys, counts = np.unique(np.concatenate(docs).astype(np.int64) * len(docs) + owner, return_counts=True)
         term, self.doc = keys // len(docs), keys % len(docs)
         norm = K1 * (1 - B + B * sizes / sizes.mean())
-        self.weight = idf[term] * counts * (K1 + 1) / (counts + norm[self.doc])
-        self.first = np.searchsorted(term, np.arange(len(idf) + 1))
-        # a term that no second document of the shard has finds nothing
-        self.idf, self.docs = np.where(np.diff(self.first) > 1, idf, 0), docs
+        self.weight = (idf[term] * counts * (K1 + 1) / (counts + norm[self.doc])).astype(np.float32)
+        self.first, self.docs = np.searchsorted(term, np.arange(len(idf) + 1)), docs
+        # postings of common terms as rows, which add up faster; they take at most DENSE times the room
+        common = np.diff(self.first) * DENSE > len(docs)
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        self.rows = np.zeros((int(common.sum()), len(docs)), np.float32)
+        dense = common[term]
+        self.rows[self.row[term[dense]], self.doc[dense]] = self.weight[dense]
 
     def neighbours(self, seed: int, used: np.ndarray) -> np.ndarray:
-        """Unused documents that share a looked-up term with the seed, best first."""
-        terms = np.unique(self.docs[seed])
-        terms = terms[np.argsort(-self.idf[terms], kind="stable")[:QUERY_TERMS]]
-        spans = [slice(self.first[t], self.first[t + 1]) for t in terms if self.idf[t] > 0]
-        if not spans:
-            return np.zeros(0, np.int64)
-        score = np.bincount(np.concatenate([self.doc[s] for s in spans]), np.concatenate([self.weight[s] for s in spans]), len(self.docs))
+        """Unused documents that share a term with the seed, best first."""
+        terms, _ = distinct(self.docs[seed])
+        row = self.row[terms]
+        asked = np.zeros(len(self.rows), np.float32)
+        asked[row[row >= 0]] = 1
+        score = asked @ self.rows
+        first, last = self.first[terms[row < 0]], self.first[terms[row < 0] + 1]
+        count = last - first
+        at = np.repeat(last - np.cumsum(count), count) + np.arange(count.sum())
+        score = score + np.bincount(self.doc[at], self.weight[at], len(self.docs))
         score[used] = 0
         found = np.flatnonzero(score)
         return found[np.argsort(-score[found], kind="stable")]

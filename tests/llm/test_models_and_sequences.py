@@ -67,6 +67,22 @@ def test_alike_documents_share_a_shard_in_a_large_corpus(spark, expected, monkey
     assert sum(shard[i] == shard[i + 1500] for i in range(1500)) > 1450
 
 
+def test_neighbours_equal_brute_force_over_all_terms():
+    picker = np.random.default_rng(5)
+    docs = [(picker.random(size) ** 2 * 300).astype("<u2") for size in picker.integers(20, 200, 60)]
+    idf = np.linspace(0.1, 6, 300).astype(np.float32)
+    index, mean = packing.ShardIndex(docs, idf), np.mean([len(d) for d in docs])
+    for seed in range(60):
+        score = np.zeros(60)
+        for other, doc in enumerate(docs):
+            for term in set(docs[seed].tolist()) if other != seed else ():
+                count = (doc == term).sum()
+                score[other] += idf[term] * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * len(doc) / mean))
+        found = index.neighbours(seed, np.arange(60) == seed)
+        assert sorted(found) == np.flatnonzero(score).tolist()
+        assert np.allclose(score[found], np.sort(score[score > 0])[::-1], rtol=1e-4)
+
+
 def test_nearest_equals_brute_force_with_ties_and_odd_vectors(spark):
     picker = np.random.default_rng(2)
     vectors = picker.normal(size=(120, 8)).astype(np.float32)
