@@ -3,7 +3,8 @@
 A passage of m characters with up to e edits keeps at least m - q + 1 - q * e of its q-grams, and
 keeps them near one diagonal: the distance between a q-gram's place in the document and in the
 passage shifts by one per inserted or deleted character. Shared q-grams are counted in overlapping
-bands of diagonals; only bands that reach that bound are aligned, within the band.
+bands of diagonals; only bands that reach that bound are aligned, within the band. Passages too short
+for the bound are looked for word for word.
 """
 
 from __future__ import annotations
@@ -21,10 +22,13 @@ from pricelake.llm.tables import text_runs, texts
 
 Q = 8  # characters in a q-gram
 EDITS = 0.1  # edits allowed per character of a passage
-SHORTEST = 24  # characters (letters and digits with single spaces) that a passage needs at least
+SHORTEST = 24  # bytes in plain form that a passage needs for the bound; shorter ones must match exactly
 BLOCK_CHARS = 4_000_000  # benchmark characters looked for in one pass over the corpus
 SCHEMA = "doc_id long, item_id long, edits int, passage_chars int, start long, end long"
 _APART = re.compile(rb"[\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
+# UTF-8 of characters that stand without spaces: South-East Asian and CJK scripts, and punctuation beyond ASCII
+_ALONE = rb"\xc2[\xa0-\xbf]|\xe0[\xb8-\xbb].|\xe1[\x80-\x82\x9e\x9f].|\xe2[\x80\x81].|[\xe3-\xe9]..|\xef[\xa4-\xab\xbc-\xbf].|\xf0[\xa0-\xbf].."
+_WORDS = re.compile(rb"%b|(?:(?!%b)[^ ])+" % (_ALONE, _ALONE), re.DOTALL)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -131,12 +135,37 @@ class Passages:
         return [(self.ids[i], e, len(self.passages[i]), max(0, end - len(self.passages[i])), end) for i, (e, end) in sorted(best.items())]
 
 
+class ShortPassages:
+    """Passages below SHORTEST, found where they stand as whole words."""
+
+    def __init__(self, rows: list[tuple[int, bytes]]):
+        self.ids: dict[bytes, list[int]] = {}
+        self.sizes: dict[bytes, set[int]] = {}  # of the passages that begin with a word
+        for item_id, passage in rows:
+            if word := _WORDS.match(passage):
+                self.ids.setdefault(passage, []).append(item_id)
+                self.sizes.setdefault(word[0], set()).add(len(passage))
+
+    def search(self, text: str) -> list[tuple[int, int, int, int, int]]:
+        """Like ``Passages.search``, with the first place of each passage."""
+        if not self.ids:
+            return []
+        text, first = plain(text), {}
+        words = [m.span() for m in _WORDS.finditer(text)]
+        ends = {end for _, end in words}
+        for start, end in words:
+            for size in self.sizes.get(text[start:end], ()):
+                if start + size in ends and text[start : start + size] in self.ids:
+                    first.setdefault(text[start : start + size], start)
+        return [(i, 0, len(p), start, start + len(p)) for p, start in first.items() for i in self.ids[p]]
+
+
 def leaked_passages(docs: DataFrame, benchmark: DataFrame, rate: float = EDITS) -> DataFrame:
     """Each benchmark passage that a document holds within ``rate`` edits per character.
 
     Returns doc_id, item_id, edits, passage_chars and the place (start, end) in the document's plain
-    form. Case, punctuation and white space don't count. Passages shorter than SHORTEST and null
-    texts match nothing; of rows repeating an item_id each is looked for. The benchmark is searched
+    form. Case, punctuation and white space don't count. Passages shorter than SHORTEST match only as
+    whole words without edits. Null texts and passages without a letter or digit match nothing; of rows repeating an item_id each is looked for. The benchmark is searched
     in blocks of bounded size, one pass over the corpus each.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id is not null and text is not null")
@@ -146,13 +175,14 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, rate: float = EDITS)
     found = None
     for number in range(blocks):
         rows = sorted((r["item_id"], plain(r["text"])) for r in items.where(block == number).distinct().collect())
+        short = ShortPassages([r for r in rows if len(r[1]) < SHORTEST])
         rows = [r for r in rows if len(r[1]) >= SHORTEST]
-        here = texts(docs).mapInArrow(_searched(Passages([r[0] for r in rows], [r[1] for r in rows], rate)), SCHEMA)
+        here = texts(docs).mapInArrow(_searched(Passages([r[0] for r in rows], [r[1] for r in rows], rate), short), SCHEMA)
         found = here if found is None else found.unionByName(here)
     return found
 
 
-def _searched(passages: Passages):
+def _searched(passages: Passages, short: ShortPassages):
     names = [c.split()[0] for c in SCHEMA.split(", ")]
     kinds = [pa.int32() if c.endswith(" int") else pa.int64() for c in SCHEMA.split(", ")]
 
@@ -161,7 +191,7 @@ def _searched(passages: Passages):
             ids, at, rows = batch.column(0).to_pylist(), 0, []
             for some in text_runs(batch.column(1)):
                 for text in some:
-                    rows += [(ids[at], *found) for found in passages.search(text)]
+                    rows += [(ids[at], *found) for found in passages.search(text) + short.search(text)]
                     at += 1
             columns = zip(*rows) if rows else [[]] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)

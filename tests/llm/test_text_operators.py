@@ -145,3 +145,12 @@ def test_leaks_find_verbatim_and_edited_passages_only(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = leaks.leaked_passages(docs, spark.createDataFrame(passages, "item_id long, text string")).collect()
     assert {(r["doc_id"], r["item_id"]): r["edits"] for r in found} == {(0, 1): 0, (1, 1): 3, (5, 2): 0}
+
+
+def test_short_passages_match_as_whole_words(spark):
+    passages = [(1, "Who am I?"), (2, "42"), (3, "東京は"), (4, "?!"), (5, "who am i"), (6, "café")]
+    texts = ["So, who -- am I now", "who am in 421 cafés", "x 42.", "ここ東京はどこ", "“Café” who am", None, "who who am i"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = leaks.leaked_passages(docs, spark.createDataFrame(passages, "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(0, 1), (0, 5), (2, 2), (3, 3), (4, 6), (6, 1), (6, 5)]
+    assert all(r["edits"] == 0 and leaks.plain(texts[r["doc_id"]])[r["start"] : r["end"]] == leaks.plain(dict(passages)[r["item_id"]]) for r in found)
