@@ -20,7 +20,6 @@ from pricelake.llm.subwords import scored
 
 PASSAGE = 512  # bytes; every byte of a text lies in one passage
 SAMPLE_PER_LABEL = 2_000  # labelled documents of each label that the model is fitted on
-SAMPLED_PASSAGES = 64  # evenly spaced passages of a sampled document that training looks at
 HIDDEN, GATE = 24, 12
 FEATURES = 256 + 3
 SCHEMA = "doc_id long, score double"
@@ -93,10 +92,12 @@ class AttentionModel:
 def train(bags: list[np.ndarray], labels: np.ndarray, epochs: int = 12, rate: float = 0.01, batch: int = 16, seed: int = 3) -> AttentionModel:
     """Fit the model by stochastic gradient descent with Adam's step sizes."""
     random = np.random.default_rng(seed)
-    every = np.concatenate(bags)
+    count = sum(len(b) for b in bags)
+    mean = sum(b.sum(axis=0, dtype=np.float64) for b in bags) / count
+    spread = np.sqrt(sum(((b - mean) ** 2).sum(axis=0) for b in bags) / count)
     shapes = {"E": (FEATURES, HIDDEN), "e": (HIDDEN,), "V": (HIDDEN, GATE), "U": (HIDDEN, GATE), "w": (GATE,), "c": (HIDDEN,), "d": ()}
     weights = {k: np.asarray(random.normal(0, 1 / np.sqrt(s[0] if s else 1), s)) * (len(s) > 0 and k != "e") for k, s in shapes.items()}
-    model = AttentionModel(every.mean(axis=0), every.std(axis=0) + 0.02, weights)
+    model = AttentionModel(mean.astype(np.float32), spread.astype(np.float32) + np.float32(0.02), weights)
     first, second = ({k: np.zeros(s) for k, s in shapes.items()} for _ in range(2))
     step = 0
     for epoch in range(epochs):
@@ -116,6 +117,7 @@ def train(bags: list[np.ndarray], labels: np.ndarray, epochs: int = 12, rate: fl
 def fit(docs: DataFrame, label: str = "quality") -> AttentionModel | None:
     """Learn a 0/1 label from a sample of at most about SAMPLE_PER_LABEL documents of each.
 
+    Training reads all passages of these. They stay in half precision, about as large as the texts.
     None if the rows have no two labels to tell apart.
     """
 
@@ -123,9 +125,7 @@ def fit(docs: DataFrame, label: str = "quality") -> AttentionModel | None:
         for batch in batches:
             found = []
             for text in batch.column(2):
-                rows = passages(text.as_py() or "")
-                rows = rows[np.unique(np.linspace(0, len(rows) - 1, SAMPLED_PASSAGES).astype(int))]
-                found.append(rows.astype("<f2").tobytes())
+                found.append(passages(text.as_py() or "").astype("<f2").tobytes())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.binary())], names=["doc_id", "label", "rows"])
 
     sample = docs.where(F.col(label).isNotNull()).select(F.col("doc_id").cast("long"), F.col(label).cast("int").alias("label"), "text")
@@ -133,7 +133,7 @@ def fit(docs: DataFrame, label: str = "quality") -> AttentionModel | None:
     labels = np.array([r[1] for r in rows])
     if len(set(labels.tolist())) < 2:
         return None
-    return train([np.frombuffer(r[2], "<f2").reshape(-1, FEATURES).astype(np.float32) for r in rows], labels)
+    return train([np.frombuffer(r[2], "<f2").reshape(-1, FEATURES) for r in rows], labels)
 
 
 def score(docs: DataFrame, model: AttentionModel | None) -> DataFrame:

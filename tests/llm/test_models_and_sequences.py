@@ -114,3 +114,11 @@ def test_classifiers_tell_made_up_classes_apart(spark):
         assert all((scores[i] >= 0.5) == (kind == 1) for i, _, _, kind in rows)
         assert 0 <= scores[900] <= 1 and len(scores) == 163
         assert model.fit(docs.where("mark = 1"), "mark") is None
+
+
+def test_quality_trains_on_all_passages_of_long_texts(spark, monkeypatch):
+    texts = [" ".join(str(i * k) for i in range(20_000)) for k in (1, 7)]
+    seen = []
+    monkeypatch.setattr(quality, "train", lambda bags, labels: seen.extend(bags))
+    quality.fit(spark.createDataFrame([(k, t, k) for k, t in enumerate(texts)], "doc_id long, text string, mark int"), "mark")
+    assert [len(bag) for bag in seen] == [len(quality.passages(t)) for t in texts]
