@@ -7,9 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm import languages, quality, simhash, toxicity
+from pricelake.llm import languages, quality, secrets, simhash, toxicity
 from pricelake.llm.leaks import leaked_passages
 from pricelake.llm.packing import pack
+from pricelake.llm.ranking import search
 from pricelake.llm.repeats import LONG_STRINGS, WORD_PASSAGES, without_repeats
 from pricelake.llm.tables import read, sample_by_class
 from pricelake.llm.token_files import token_checksums, write_token_files
@@ -101,3 +102,25 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labels of four fifths of them."""
     found = quality.score(read(spark, tables_dir, "documents"), quality.fit(labelled(spark, tables_dir, "quality", quality.SAMPLE_PER_LABEL)))
     return found.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: what the rules find, by kind, and what the network adds.
+
+    Spans are written as ``kind:start:end``, joined by commas in the order of the text.
+    """
+    docs = read(spark, tables_dir, "documents")
+    found = secrets.scan(docs, secrets.fit(secrets.examples(secrets.sampled(docs))))
+    ruled = F.filter("spans", lambda s: s["kind"] != secrets.LEARNED)
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size("spans") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in secrets.RULES]
+    return found.select("doc_id", *counts, F.sha2(written(ruled), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def written(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that score highest for the terms of each benchmark item."""
+    return search(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), k=20)
