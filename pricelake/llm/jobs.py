@@ -12,7 +12,7 @@ from pricelake.llm.leaks import leaked_passages
 from pricelake.llm.packing import pack
 from pricelake.llm.ranking import search
 from pricelake.llm.repeats import LONG_STRINGS, WORD_PASSAGES, without_repeats
-from pricelake.llm.tables import read, sample_by_class
+from pricelake.llm.tables import read, sample_by_class, stored
 from pricelake.llm.token_files import token_checksums, write_token_files
 from pricelake.llm.vectors import nearest
 from pricelake.session import new_run_dir
@@ -110,7 +110,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     Spans are written as ``kind:start:end``, joined by commas in the order of the text.
     """
     docs = read(spark, tables_dir, "documents")
-    found = secrets.scan(docs, secrets.fit(secrets.examples(secrets.sampled(docs))))
+    findings = stored(secrets.examples(secrets.sampled(docs)), "findings")
+    found = secrets.scan(docs, secrets.fit(findings))
     ruled = F.filter("spans", lambda s: s["kind"] != secrets.LEARNED)
     kinds = F.transform("spans", lambda s: s["kind"])
     counts = [(F.size("spans") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in secrets.RULES]

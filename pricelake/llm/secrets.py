@@ -36,7 +36,7 @@ WIDTH, FILTERS = 5, 32
 RECALL = 0.95  # of the findings kept aside, at least
 
 SAMPLE_DOCS = 20_000  # documents that labelled findings are drawn from, about
-SAMPLE_PER_LABEL = 4_000  # findings of each label, at most
+SAMPLE_PER_LABEL = 4_000  # findings of each label, about
 LONGEST_EXAMPLE = 400  # bytes of a finding's window in training; scans read all of it
 
 SPANS = "array<struct<kind: string, start: int, end: int, score: double>>"
@@ -130,17 +130,17 @@ def sampled(docs: DataFrame) -> DataFrame:
 
 
 def fit(findings: DataFrame, seed: int = 7) -> Network | None:
-    """Learn from labelled findings (window, secret); None if either label is missing.
+    """Learn from labelled findings (window, secret), best stored; None if either label is missing.
 
-    At most SAMPLE_PER_LABEL findings of each label are used, chosen by a hash. A secret is also
+    About SAMPLE_PER_LABEL findings of each label are used, chosen by a hash. A secret is also
     shown with other characters of the same kinds and behind other text, so that its shape counts
     and not its spelling or a telltale word alone. A quarter of the findings is kept
     aside: they calibrate the score, and the threshold is the highest that finds RECALL of them.
     """
-    drawn = []
-    for label in (False, True):
-        rows = findings.where(F.col("secret") == label).orderBy(F.xxhash64("window"), "window").limit(SAMPLE_PER_LABEL).collect()
-        drawn.append([bytes(r["window"]) for r in rows])
+    counts = {r["secret"]: r["count"] for r in findings.groupBy("secret").count().collect()}
+    share = F.when(F.col("secret"), SAMPLE_PER_LABEL / counts.get(True, 1)).otherwise(SAMPLE_PER_LABEL / counts.get(False, 1))
+    rows = findings.where(F.pmod(F.xxhash64("window"), F.lit(1 << 30)) < share * (1 << 30)).collect()
+    drawn = [sorted(bytes(r["window"]) for r in rows if r["secret"] == label) for label in (False, True)]
     if min(map(len, drawn)) < 4:
         return None
     rng = np.random.default_rng(seed)
