@@ -39,8 +39,9 @@ UNICODE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-# A name made of letters and single spaces can use the fast built-in initcap.
-_PLAIN_WORDS = r"^\p{L}+( \p{L}+)*$"
+# Text in which every run of letters is one upper-case letter and then lower-case ones: title
+# case already. The four upper-case digraphs have a title case of their own.
+_TITLE_CASE = r"^\P{L}*+(?:[\p{Lu}&&[^ǄǇǊǱ]]\p{Ll}*+(?:\P{L}++|\z))*+\z"
 # Runs of letters and runs of anything else, in order.
 _LETTER_RUNS = r"(\p{L}+|\P{L}+)"
 
@@ -63,13 +64,13 @@ def strip_space(c: Column) -> Column:
 def title_case(c: Column) -> Column:
     """Upper-case the first letter of every run of letters and lower-case the rest.
 
-    ``Crude-oil`` becomes ``Crude-Oil`` and ``k00-0012`` becomes ``K00-0012``. Plain
-    space-separated words take the ``initcap`` fast path; other text is split into letter
-    and non-letter runs, each run title-cased on its own.
+    ``Crude-oil`` becomes ``Crude-Oil`` and ``k00-0012`` becomes ``K00-0012``. Most names of a
+    feed are in title case already and pass after one pattern match; other text is split into
+    letter and non-letter runs, each run title-cased on its own.
     """
     runs = F.regexp_extract_all(c, F.lit(_LETTER_RUNS), 1)
     general = F.array_join(F.transform(runs, lambda w: F.initcap(w)), "")
-    return F.when(c.rlike(_PLAIN_WORDS), F.initcap(c)).otherwise(general)
+    return F.when(c.rlike(_TITLE_CASE), c).otherwise(general)
 
 
 def normalize_name(c: Column) -> Column:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 # yyyy-MM-dd, then optionally a time after 'T' or a space (seconds and fraction optional),
 # then optionally 'Z' or a +hh:mm / -hh:mm / +hhmm / +hh offset. Anything else is rejected.
 ISO_TIME = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
-    r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]+))?)?)?"
-    r"(Z|([+-])([0-9]{2})(?::?([0-9]{2}))?)?\z"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?"
+    r"(?:Z|[+-](?:[01][0-9]|2[0-3])(?::?[0-5][0-9])?)?\z"
 )
 
 WHOLE = 2**31 - 1  # a length that no text exceeds
@@ -26,11 +26,6 @@ ISO_UTC_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'+00:00'"
 BATCH_FORMAT = "yyyyMMdd_HHmmss"
 
 
-def _digits(c: Column, pos, length: int) -> Column:
-    """Integer value of a fixed-width digit field, 0 when absent."""
-    return F.coalesce(F.substring(c, pos, length).try_cast("int"), F.lit(0))
-
-
 def _flag(condition: Column) -> Column:
     return condition.cast("int")
 
@@ -39,37 +34,33 @@ def parse_market_time(c: Column) -> Column:
     """UTC wall time (TIMESTAMP_NTZ) of ISO-8601 text, or null.
 
     A missing time means midnight, a missing offset means UTC. The result is rounded to
-    the nearest whole second, halves up. Impossible dates and times give null.
+    the nearest whole second, halves up. Impossible dates and times, second 60 included,
+    give null.
 
-    One pattern match validates the text. The fields then sit at known positions: the
-    date at 1-10, hours at 12, minutes at 15, seconds at 18 when position 17 is ':', and
-    the offset after the first '+' or '-' following the date. Every field is plain
-    arithmetic on those positions (absent fields multiply by 0), with no branches, so
-    Spark evaluates each shared piece once per row.
+    One pattern match validates the text, so the fields sit at known positions. The built-in
+    cast reads the date and time up to the whole second; a fraction or an offset other than
+    zero moves it.
     """
-    rest = F.substring(c, 11, WHOLE)
     has_time = _flag(F.substring(c, 11, 1).isin("T", " "))
     has_seconds = has_time * _flag(F.substring(c, 17, 1) == ":")
-    plus, minus = F.instr(rest, "+"), F.instr(rest, "-")
-    sign_at = F.greatest(plus, minus)
-    has_offset = F.signum(sign_at).cast("int")
-    off_h = _digits(rest, sign_at + 1, 2) * has_offset
-    has_minutes = _flag(F.length(rest) > sign_at + 2)
-    off_m = _digits(rest, F.lit(-2), 2) * has_offset * has_minutes
-    sign = F.lit(1) - F.lit(2) * F.signum(minus).cast("int")
-    dot = F.instr(c, ".")
-    round_up = F.signum(dot).cast("int") * _flag(F.substring(c, dot + 1, 1) >= F.lit("5"))
-    wall = F.try_make_timestamp_ntz(
-        _digits(c, 1, 4),
-        _digits(c, 6, 2),
-        _digits(c, 9, 2),
-        _digits(c, 12, 2) * has_time,
-        _digits(c, 15, 2) * has_time,
-        (_digits(c, 18, 2) * has_seconds).cast("decimal(8,6)"),
-    )
-    shift = round_up - sign * (off_h * 3600 + off_m * 60)
-    ok = c.rlike(ISO_TIME) & (off_h < 24) & (off_m < 60)
-    return F.when(ok, F.timestamp_add("SECOND", shift, wall))
+    wall = F.substring(c, F.lit(1), 10 + 6 * has_time + 3 * has_seconds).try_cast("timestamp_ntz")
+    signs = F.instr(_after_date(c), "+") + F.instr(_after_date(c), "-")
+    still = (F.endswith(c, F.lit("+00:00")) | (signs == 0)) & (F.substring(c, 20, 1) != ".")
+    return F.when(c.rlike(ISO_TIME), F.when(still, wall).otherwise(F.timestamp_add("SECOND", _shift(c), wall)))
+
+
+def _after_date(c: Column) -> Column:
+    return F.substring(c, 11, WHOLE)
+
+
+def _shift(c: Column) -> Column:
+    """Seconds from the whole second of the wall time in the text to UTC, rounding included."""
+    rest = _after_date(c)
+    sign_at = F.greatest(F.instr(rest, "+"), F.instr(rest, "-"))
+    digits = F.when(sign_at > 0, F.rpad(F.replace(F.substring(rest, sign_at + 1, F.lit(WHOLE)), F.lit(":")), 4, "0")).otherwise("0000")
+    ahead = F.when(F.instr(rest, "-") > 0, -1).otherwise(1)
+    offset = ahead * (F.substring(digits, 1, 2).cast("int") * 3600 + F.substring(digits, 3, 2).cast("int") * 60)
+    return _flag((F.substring(c, 20, 1) == ".") & (F.substring(c, 21, 1) >= "5")) - offset
 
 
 def whole_hours_between(start: Column, end: Column) -> Column:

@@ -15,9 +15,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelake.session import shared_dir
+
 _B = "_bucket"
 
 
+def even_buckets(df: DataFrame, keys: Sequence[str], coarse: Column, fine: Column, limit: int, out: str) -> DataFrame:
+    """Add ``out``: a bucket for ``previous_value`` that holds at most about ``limit`` rows.
+
+    Buckets are ``coarse`` ones, such as hours. Those in which a key has more than ``limit`` rows
+    are split by ``fine``, which must follow the order within them. Counting combines before the
+    shuffle, so a busy bucket is never gathered; without any, the rows are only labelled.
+    """
+    rows = df.withColumn("_coarse", coarse)
+    counts = rows.groupBy(*keys, "_coarse").count().where(F.col("count") > limit)
+    shared_dir(df.sparkSession)
+    busy = counts.select(*keys, "_coarse", F.lit(True).alias("_busy")).checkpoint()
+    if busy.isEmpty():
+        return rows.withColumnRenamed("_coarse", out)
+    marked = rows.join(busy, [*keys, "_coarse"], "left")
+    return marked.withColumn(out, F.struct("_coarse", F.when(F.col("_busy"), fine).alias("fine"))).drop("_coarse", "_busy")
+
+
 def previous_value(
     df: DataFrame,
     keys: Sequence[str],
@@ -97,6 +116,21 @@ def number_rows(
     )
 
 
+def running_total(df: DataFrame, order: Column, bucket: Column, value: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` up to and including each row in ``order``.
+
+    ``bucket`` must follow ``order``. Sums inside a bucket and the total of all buckets before it
+    are added up, so only one row per bucket meets in one task.
+    """
+    b = df.withColumn(_B, bucket)
+    sums = b.groupBy(_B).agg(F.sum(value).alias("_sum"))
+    before = Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carry = sums.select(_B, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_carry"))
+    inside = Window.partitionBy(_B).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = b.withColumn("_inside", F.sum(value).over(inside)).join(carry, _B)
+    return summed.withColumn(out, F.col("_carry") + F.col("_inside")).drop(_B, "_carry", "_inside")
+
+
 def hour_of(ts: Column) -> Column:
     """Hour bucket of a timestamp, the default split of a commodity's ordered history."""
     return F.date_trunc("HOUR", ts)

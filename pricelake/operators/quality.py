@@ -13,6 +13,7 @@ from pricelake.functions.text import normalize_name
 from pricelake.functions.times import BATCH_FORMAT, parse_market_time, whole_hours_between
 from pricelake.operators.analytics import latest_per_commodity
 from pricelake.operators.silver import REQUIRED
+from pricelake.session import shared_dir
 
 TOP_DUPLICATES = 25
 
@@ -98,8 +99,12 @@ def top_duplicates(silver: DataFrame, limit: int = TOP_DUPLICATES) -> DataFrame:
 
     A distributed top-k: only ``limit`` rows per partition reach the final merge.
     """
+    return _largest(silver_duplicates(silver), limit)
+
+
+def _largest(duplicates: DataFrame, limit: int = TOP_DUPLICATES) -> DataFrame:
     order = [F.col("duplicate_rows").desc(), F.col("commodity_name").asc(), F.col("timestamp").asc()]
-    top = silver_duplicates(silver).orderBy(*order).limit(limit)
+    top = duplicates.orderBy(*order).limit(limit)
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("position"),
         "commodity_name",
@@ -216,20 +221,30 @@ def validation_report(
     bronze: DataFrame, silver: DataFrame, dim_commodity: DataFrame, dim_time: DataFrame, fact: DataFrame,
     history: DataFrame, as_of,
 ) -> DataFrame:
-    """The warehouse checks as one (check_name, subject, value) table."""
-    counts = warehouse_row_counts(bronze, silver, fact, dim_commodity, dim_time).select(
-        F.lit("row_count").alias("check_name"), F.col("check_name").alias("subject"), "value"
-    )
+    """The warehouse checks as one (check_name, subject, value) table.
+
+    Silver is read once: its rows are counted per name and time, and that table, which is
+    checkpointed, gives the row count, the nulls and the duplicates.
+    """
     any_null = F.lit(False)
     for c in REQUIRED:
         any_null = any_null | F.col(c).isNull()
-    nulls = silver.agg(F.count_if(any_null).cast("bigint").alias("value")).select(
-        F.lit("null_issues").alias("check_name"), F.lit("silver").alias("subject"), "value"
-    )
+    shared_dir(silver.sparkSession)
+    groups = silver.groupBy("commodity_name", "timestamp").agg(
+        F.count(F.lit(1)).alias("duplicate_rows"), F.count_if(any_null).alias("nulls")
+    ).checkpoint()
+    tables = {"bronze_rows": bronze, "gold_fact_rows": fact, "dim_commodity_rows": dim_commodity, "dim_time_rows": dim_time}
+    counts = labelled_counts(tables, "subject", "value").select(F.lit("row_count").alias("check_name"), "subject", "value")
+
+    def total(column: str, check: str, subject: str) -> DataFrame:
+        value = F.coalesce(F.sum(column), F.lit(0)).cast("bigint").alias("value")
+        return groups.agg(value).select(F.lit(check).alias("check_name"), F.lit(subject).alias("subject"), "value")
+
+    silver_rows, nulls = total("duplicate_rows", "row_count", "silver_rows"), total("nulls", "null_issues", "silver")
     orphans = fact_orphans(dim_commodity, dim_time, fact).select(
         F.lit("orphans").alias("check_name"), F.lit("gold_fact").alias("subject"), F.col("issues").alias("value")
     )
-    dups = top_duplicates(silver).select(
+    dups = _largest(groups.where(F.col("duplicate_rows") > 1)).select(
         F.lit("duplicates").alias("check_name"),
         F.concat(
             F.col("commodity_name"), F.lit(" @ "), F.date_format(F.col("timestamp"), "yyyy-MM-dd HH:mm:ss")
@@ -239,7 +254,7 @@ def validation_report(
     fresh = freshness_hours(history, as_of).select(
         F.lit("freshness_hours").alias("check_name"), F.col("commodity_name").alias("subject"), F.col("age_hours").alias("value")
     )
-    return counts.unionByName(nulls).unionByName(orphans).unionByName(dups).unionByName(fresh)
+    return counts.unionByName(silver_rows).unionByName(nulls).unionByName(orphans).unionByName(dups).unionByName(fresh)
 
 
 def price_jumps(silver: DataFrame, threshold_pct: float = 5.0) -> DataFrame:

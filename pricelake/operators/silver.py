@@ -1,8 +1,8 @@
 """Bronze to Silver: required fields, normalised text, parsed prices and times, change.
 
 Every filter runs before the change is computed, so a dropped row never becomes anyone's
-"previous" price. The change uses the hour-bucketed ``previous_value`` so one busy
-commodity does not serialise the job.
+"previous" price. The change uses ``previous_value`` over buckets of a bounded size, so one
+busy commodity does not serialise the job.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pricelake.functions.numbers import is_storable_price, parse_number, round_half_even
 from pricelake.functions.text import is_missing, normalize_name, strip_space
 from pricelake.functions.times import parse_market_time
-from pricelake.operators.ordered import hour_of, previous_value
+from pricelake.operators.ordered import even_buckets, hour_of, previous_value
 from pricelake.schemas import PRICE, SILVER_COLUMNS
+from pricelake.session import shared_dir
 
 REQUIRED = ("commodity_name", "price_usd", "timestamp", "source")
 
@@ -28,7 +29,7 @@ BAD_TIMESTAMP = "bad_timestamp"
 
 
 def classify(bronze: DataFrame) -> DataFrame:
-    """Bronze rows with ``_price`` (double), ``_ts`` (UTC wall time) and ``reject_reason``.
+    """Bronze rows with ``_price`` (double), ``_ts`` (UTC wall time), ``_name`` and ``reject_reason``.
 
     ``reject_reason`` is the first rule the row fails, or null for a row that reaches Silver.
     The parsed values come out of a one-element ``inline``: each row is parsed exactly
@@ -51,34 +52,17 @@ def classify(bronze: DataFrame) -> DataFrame:
         .when(price <= 0, F.lit(NON_POSITIVE_PRICE))
         .when(F.col("_ts").isNull(), F.lit(BAD_TIMESTAMP))
     )
-    return rows.withColumn("reject_reason", reason).drop("_missing")
+    return rows.withColumns({"_name": normalize_name(F.col("commodity_name")), "reject_reason": reason}).drop("_missing")
 
 
 def cleaned_rows(bronze: DataFrame) -> DataFrame:
     """Surviving rows with Silver's columns (except the change) plus the double ``_price``."""
-    return cleaned_from(classify(bronze), spellings=bronze)
+    return cleaned_from(classify(bronze))
 
 
-def name_mapping(rows: DataFrame) -> DataFrame:
-    """Each distinct raw name with its normalised form.
-
-    Raw spellings are far fewer than rows, so the name rule runs once per spelling and
-    the mapping is joined back; Spark's size check decides whether it is broadcast.
-    """
-    raw = rows.select(F.col("commodity_name").alias("_raw")).where(F.col("_raw").isNotNull()).distinct()
-    return raw.select("_raw", normalize_name(F.col("_raw")).alias("_name"))
-
-
-def cleaned_from(classified: DataFrame, spellings: DataFrame | None = None) -> DataFrame:
-    """``cleaned_rows`` of rows that ``classify`` has already parsed.
-
-    ``spellings`` is where the distinct raw names are read from (the classified rows
-    themselves by default; the raw Bronze when the classified rows are not stored).
-    """
-    c = classified.where(F.col("reject_reason").isNull())
-    mapping = name_mapping(spellings if spellings is not None else classified)
-    c = c.join(mapping, c["commodity_name"] == mapping["_raw"])
-    return c.select(
+def cleaned_from(classified: DataFrame) -> DataFrame:
+    """``cleaned_rows`` of rows that ``classify`` has already parsed."""
+    return classified.where(F.col("reject_reason").isNull()).select(
         "ingest_seq",
         "batch_id",
         F.col("_name").alias("commodity_name"),
@@ -100,20 +84,23 @@ def _change(price: str, prev: str):
 
 def silver_clean(bronze: DataFrame) -> DataFrame:
     """Silver rows: the change is against the previous surviving row of the same name,
-    ordered by market time then arrival, and 0 on a name's first row."""
-    return with_change(cleaned_rows(bronze))
+    ordered by market time then arrival, and 0 on a name's first row.
 
+    The parsed rows are checkpointed first, so that Bronze is read and parsed once."""
+    shared_dir(bronze.sparkSession)
+    return with_change(cleaned_rows(bronze).checkpoint())
 
-def with_change(rows: DataFrame) -> DataFrame:
-    """Silver's columns for cleaned rows, adding the change from the previous price."""
-    with_prev = previous_value(
-        rows,
-        keys=["commodity_name"],
-        order=[F.col("timestamp"), F.col("ingest_seq")],
-        bucket=hour_of(F.col("timestamp")),
-        value="_price",
-        out="_prev",
-    )
+
+def with_change(rows: DataFrame, busy: int = 100_000) -> DataFrame:
+    """Silver's columns for cleaned rows, adding the change from the previous price.
+
+    ``rows`` are read more than once and best stored. An hour in which a name has more than
+    ``busy`` rows is split by second, and a second by arrival, so no task gets more than that.
+    """
+    keys, time = ["commodity_name"], F.col("timestamp")
+    arrivals = F.floor(F.col("ingest_seq") / F.lit(busy))
+    split = even_buckets(rows, keys, hour_of(time), F.struct(time.alias("second"), arrivals.alias("arrivals")), busy, "_span")
+    with_prev = previous_value(split, keys, [time, F.col("ingest_seq")], F.col("_span"), "_price", "_prev")
     return with_prev.withColumn("price_change_pct", _change("_price", "_prev")).select(*SILVER_COLUMNS)
 
 

@@ -1,10 +1,4 @@
--- The Gold history: what each fact's ids stand for, without facts that have an unknown id.
 SELECT commodity_name, full_timestamp, price_usd
-FROM (
-  SELECT
-    (SELECT max(commodity_name) FROM dim_commodity WHERE commodity_id = fact.commodity_id) AS commodity_name,
-    (SELECT max(full_timestamp) FROM dim_time WHERE time_id = fact.time_id) AS full_timestamp,
-    price_usd
-  FROM fact_commodity_price AS fact
-)
-WHERE commodity_name IS NOT NULL AND full_timestamp IS NOT NULL
+FROM fact_commodity_price
+JOIN dim_commodity USING (commodity_id)
+JOIN dim_time USING (time_id)

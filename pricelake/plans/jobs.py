@@ -11,12 +11,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from pricelake import session
 from pricelake.operators import analytics as A
 from pricelake.operators import gold as G
 from pricelake.operators import price_checks as PC
 from pricelake.operators import quality as Q
+from pricelake.operators import run_log
 from pricelake.operators import silver as S
 from pricelake.operators import quote_history as QH
 from pricelake.operators import quotes as QT
@@ -24,7 +26,9 @@ from pricelake.operators import stats as ST
 from pricelake.operators.backfill import bar_observations
 from pricelake.plans import load as L
 from pricelake.plans import refresh as R
+from pricelake.plans import stages as PS
 from pricelake.plans.warehouse import TABLES, Warehouse
+from pricelake.schemas import PRICE, SILVER
 from pricelake.sources import snapshots as SN
 from pricelake.sources.tables import read_bars, read_table, table_path
 
@@ -87,9 +91,10 @@ def silver_clean_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store every Bronze row that cleaning drops, with the first rule it fails (quarantine)."""
+    """Store every Bronze row that cleaning drops, with its raw text and the first rule it fails."""
     _prep(spark)
-    return _written(S.silver_rejects(_bronze(spark, tables_dir)), "silver_rejects")
+    stored = _written(S.quarantine_rows(_bronze(spark, tables_dir)), "silver_rejects")
+    return stored.select("ingest_seq", "reason")
 
 
 def _written(rows: DataFrame, table: str) -> DataFrame:
@@ -551,6 +556,39 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str, as_of=None) -> Data
     return out["history"]
 
 
+def staged_refresh(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Quote, clean and load in three stages that hand over snapshot files; the rows loaded."""
+    _prep(spark)
+    wh = _seeded_warehouse(spark, tables_dir, "staged")
+    exchange = f"{wh.root}/exchange"
+    PS.quote_stage(spark, _bars(spark, tables_dir), _catalog(spark, tables_dir), exchange, as_of)
+    PS.clean_stage(spark, exchange)
+    return _loaded(spark, PS.load_stage(wh, exchange, as_of)).drop("ingest_seq", "batch_id", "inserted")
+
+
+def _loaded(spark: SparkSession, rows: DataFrame | None) -> DataFrame:
+    """What a load returned; a typed empty table if there was nothing to load."""
+    return rows if rows is not None else spark.createDataFrame([], StructType(SILVER.fields + [StructField("gold_price_usd", PRICE), StructField("inserted", BooleanType())]))
+
+
+def silver_snapshot_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every landing's Silver snapshot and load the newest one into the landed star."""
+    _prep(spark)
+    wh, landed = _seeded_warehouse(spark, tables_dir, "snapshot-load"), _bronze(spark, tables_dir)
+    PS.write_landing_snapshots(landed, f"{wh.root}/exchange/silver")
+    silver = SN.read_newest_silver(spark, f"{wh.root}/exchange/silver")
+    if silver is None:
+        return _loaded(spark, None)
+    newest = landed.join(SN.latest_snapshot(landed).select("ingest_seq"), "ingest_seq", "left_semi")
+    return _loaded(spark, PS.load_snapshots(wh, newest, silver, DEFAULT_AS_OF)).drop("batch_id")
+
+
+def load_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each landed file brought to Bronze, Silver and Gold, load by load."""
+    _prep(spark)
+    return run_log.load_run_log(_bronze(spark, tables_dir), *_star(spark, tables_dir))
+
+
 # Run grid of the quote history: every five minutes over the landed data's span.
 HISTORY_START = dt.datetime(2026, 9, 1, 0, 5, 0)
 HISTORY_END = dt.datetime(2026, 12, 1, 0, 0, 0)

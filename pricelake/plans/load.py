@@ -63,35 +63,46 @@ def append_silver(wh: Warehouse, bronze: DataFrame, silver: DataFrame | None = N
     cleaned = S.cleaned_from(classified)
     if cleaned.isEmpty():
         return False
-    silver = silver if silver is not None else S.with_change(cleaned)
-    stamped = silver.withColumns({"transformed_at": as_timestamp(as_of), "batch_date": batch_date()})
-    wh.append_new("silver_commodity_prices", stamped, keys)
+    store_silver(wh, silver if silver is not None else S.with_change(cleaned), as_of)
     return True
 
 
+def store_silver(wh: Warehouse, silver: DataFrame, as_of=None) -> None:
+    """Append the Silver rows whose arrival numbers the table doesn't hold yet."""
+    stamped = silver.withColumns({"transformed_at": as_timestamp(as_of), "batch_date": batch_date()})
+    wh.append_new("silver_commodity_prices", stamped, ["batch_date", "ingest_seq"])
+
+
 def extend_gold(wh: Warehouse, silver: DataFrame) -> None:
     """Add new names, then new times, then facts for (name, time) pairs without one.
 
-    Existing rows and ids never change; a pair that already has a fact keeps its price.
+    Existing rows and ids never change; a pair that already has a fact keeps its price. Silver is
+    read once: everything else comes from its first arrivals, which are checkpointed. Stored facts
+    are only read on the days that the load touches.
     """
-    dim_c = wh.table("dim_commodity")
-    names = G.new_commodities(silver, dim_c)
-    wh.append("dim_commodity", G.numbered_names(names, max_id(dim_c, "commodity_id") + 1))
-
-    dim_t = wh.table("dim_time")
-    times = G.new_times(silver, dim_t)
-    first_second = times.agg(F.min(F.unix_seconds(F.col("full_timestamp").cast("timestamp")))).first()[0]
-    if first_second is not None:
-        wh.append("dim_time", G.numbered_times(times, max_id(dim_t, "time_id") + 1, first_second))
+    first, start, days = _stored_arrivals(silver)
+    if start is None:
+        return
+    dim_c, dim_t = wh.table("dim_commodity"), wh.table("dim_time")
+    wh.append("dim_commodity", G.numbered_names(G.new_commodities(first, dim_c), max_id(dim_c, "commodity_id") + 1))
+    times = G.new_times(first.withColumnRenamed("full_timestamp", "timestamp"), dim_t)
+    wh.append("dim_time", G.numbered_times(times, max_id(dim_t, "time_id") + 1, start))
 
     wh.refresh()
-    fact = wh.table("fact_commodity_price")
-    pairs = G.resolve_ids(G.first_arrivals(silver), wh.table("dim_commodity"), wh.table("dim_time"), "inner")
-    fresh = G.unlinked(pairs, fact)
+    pairs = G.resolve_ids(first, wh.table("dim_commodity"), wh.table("dim_time"), "inner")
+    fresh = G.unlinked(pairs, wh.table("fact_commodity_price", F.col("price_date").isin(days)))
     wh.append("fact_commodity_price", _numbered_dated_facts(wh, fresh))
     wh.refresh()
 
 
+def _stored_arrivals(silver: DataFrame) -> tuple[DataFrame, int | None, list[dt.date]]:
+    """First arrivals, checkpointed, with their earliest second (None without rows) and their days."""
+    first = G.first_arrivals(silver).checkpoint()
+    time = F.col("full_timestamp")
+    start, days = first.agg(F.min(F.unix_seconds(time.cast("timestamp"))), F.collect_set(F.to_date(time))).first()
+    return first, start, days
+
+
 def _numbered_dated_facts(wh: Warehouse, fresh: DataFrame) -> DataFrame:
     """New facts with ids from a freshly reserved block, and their date partition.
 
@@ -112,12 +123,11 @@ def _numbered_dated_facts(wh: Warehouse, fresh: DataFrame) -> DataFrame:
 
 def rebuild_gold(wh: Warehouse, silver: DataFrame) -> None:
     """Replace the whole star with one built from Silver alone (ids from 1)."""
-    first = G.first_arrivals(silver)
+    first, start, _ = _stored_arrivals(silver)
     names = first.select("commodity_name").distinct()
     times = first.select("full_timestamp").distinct().select("full_timestamp", *G.time_parts())
-    first_second = times.agg(F.min(F.unix_seconds(F.col("full_timestamp").cast("timestamp")))).first()[0]
     wh.replace_all("dim_commodity", G.numbered_names(names, 1))
-    wh.replace_all("dim_time", G.numbered_times(times, 1, first_second or 0))
+    wh.replace_all("dim_time", G.numbered_times(times, 1, start or 0))
     wh.refresh()
     pairs = G.resolve_ids(
         first, wh.spark.table(wh.name("dim_commodity")), wh.spark.table(wh.name("dim_time")), "inner"
@@ -138,16 +148,3 @@ def export_gold_snapshot(history: DataFrame, path: str) -> None:
         .option("escape", '"')
         .csv(path)
     )
-
-
-def export_silver_snapshot(silver: DataFrame, folder: str, run_stamp: str) -> str:
-    """Write Silver as a header CSV snapshot named after the run, ordered by name, then time.
-
-    Returns the snapshot folder (``silver_prices_<run_stamp>``); a rerun of the same run
-    replaces it.
-    """
-    from pricelake.sources.snapshots import write_csv
-
-    path = f"{folder.rstrip('/')}/silver_prices_{run_stamp}"
-    write_csv(silver.orderBy("commodity_name", "timestamp", "ingest_seq"), path)
-    return path

@@ -1,11 +1,13 @@
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from compare import rows
 from fixtures import landed
 from pricelake.operators import silver as S
-from pricelake.plans.load import export_silver_snapshot
 from pricelake.sources.jdbc import append_jdbc, read_jdbc
+from pricelake.sources.snapshots import write_silver_snapshots
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
@@ -23,8 +25,7 @@ def test_jdbc_round_trip(spark):
 
 def test_silver_snapshot_export_order(spark):
     folder = tempfile.mkdtemp(prefix="silver-")
-    path = export_silver_snapshot(S.silver_clean(landed(spark)), folder, "20240103_000000")
-    assert os.path.basename(path) == "silver_prices_20240103_000000"
-    text = spark.read.option("header", True).csv(path)
+    write_silver_snapshots(S.silver_clean(landed(spark)), folder, F.lit("silver_prices_20240103_000000.csv"))
+    text = spark.read.option("header", True).csv(os.path.join(folder, "snapshot=silver_prices_20240103_000000.csv"))
     keys = [(r.commodity_name, r.timestamp) for r in text.collect()]
     assert keys == sorted(keys) and len(keys) == 5

@@ -3,7 +3,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from pricelake.operators.ordered import hour_of, max_before, number_rows, previous_value
+from pricelake.operators.ordered import even_buckets, hour_of, max_before, number_rows, previous_value
+from pricelake.operators.silver import with_change
 
 
 def _rows():
@@ -63,3 +64,24 @@ def test_number_rows_matches_brute_force(spark):
     for key in ("hot", "b", "c", "d"):
         items = sorted((r[1], r[2]) for r in _rows() if r[0] == key)
         assert [per_key[(key, seq)] for _, seq in items] == list(range(1, len(items) + 1))
+
+
+def test_busy_hours_are_split(spark):
+    """Made-up prices: one name has most rows in one hour, many of them in one second."""
+    rnd = random.Random(3)
+    rows = []
+    for seq in range(3000):
+        name, second = ("busy", rnd.choice((5, 5, 5, rnd.randrange(3600)))) if seq % 10 else ("calm", rnd.randrange(36000))
+        rows.append((seq, "b", name, 1, dt.datetime(2024, 1, 1) + dt.timedelta(seconds=second), "feed", 2024, 1, 1, float(rnd.randrange(1, 900))))
+    rnd.shuffle(rows)
+    frame = spark.createDataFrame(
+        rows, "ingest_seq long, batch_id string, commodity_name string, price_usd int, timestamp timestamp_ntz, source string, year int, month int, day int, _price double"
+    )
+    buckets = even_buckets(frame, ["commodity_name"], hour_of(F.col("timestamp")), F.struct("timestamp", F.floor(F.col("ingest_seq") / 100)), 100, "at")
+    assert buckets.groupBy("commodity_name", "at").count().agg(F.max("count")).first()[0] <= 100
+    got = {r.ingest_seq: r.price_change_pct for r in with_change(frame, busy=100).collect()}
+    assert got == {r.ingest_seq: r.price_change_pct for r in with_change(frame).collect()}
+    last = {}
+    for seq, _, name, _, _, _, _, _, _, price in sorted(rows, key=lambda r: (r[4], r[0])):
+        assert abs(got[seq] - (100 * (price / last[name] - 1) if name in last else 0)) < 1e-4
+        last[name] = price
