@@ -28,7 +28,7 @@ MOST_RANGES = 20_000  # a larger corpus has several shards in each range
 SAMPLED = 40  # documents of a range that its bounds are estimated from
 LEADING = 4  # terms that set a document's place in the order
 COMMON = 0.01  # share of documents that have a leading term; rarer ones lead only where these lack
-TOKENIZED_AT_ONCE = 1 << 22  # bytes of text
+TOKENIZED_AT_ONCE = 1 << 21  # bytes of text
 DENSE = 8  # a term that more than one in so many documents of a shard have gets a row of weights for all
 K1, B = 1.2, 0.75
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"

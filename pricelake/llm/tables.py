@@ -6,6 +6,7 @@ import math
 import uuid
 from collections.abc import Iterator
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,7 +91,11 @@ def parts_for(rows: int, each: int) -> int:
 
 
 def text_runs(column, limit: int = 1 << 20) -> Iterator[list[str]]:
-    """An Arrow text column as lists of whole texts of about ``limit`` bytes, to bound memory."""
+    """An Arrow text column as lists of whole texts of about ``limit`` bytes, to bound memory.
+
+    What Arrow has freed then goes back to the system: worker processes outlive their tasks, and
+    later stages run beside them.
+    """
     sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).cumsum()
     start = 0
     while start < len(column):
@@ -98,3 +103,4 @@ def text_runs(column, limit: int = 1 << 20) -> Iterator[list[str]]:
         end = max(start + 1, int(sizes.searchsorted(done + limit, side="right")))
         yield [t or "" for t in column.slice(start, end - start).to_pylist()]
         start = end
+    pa.default_memory_pool().release_unused()

@@ -45,7 +45,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
         number, start, size, parts, ids = 0, 0, 0, [], []
         for batch in batches:
             doc_ids, at = batch.column(0).to_pylist(), 0
-            for run_of_texts in text_runs(batch.column(1), 1 << 22):
+            for run_of_texts in text_runs(batch.column(1), 1 << 21):
                 for encoded in encoder.encode(run_of_texts):
                     parts.append(encoded)
                     ids.append(doc_ids[at])

@@ -37,7 +37,7 @@ class WordTokenizer:
     Known words are kept in Arrow and NumPy arrays, about 25 bytes each.
     """
 
-    def __init__(self, path: str, end_id: int, remember: int = 1_500_000):
+    def __init__(self, path: str, end_id: int, remember: int = 500_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.plain = Tokenizer.from_file(path)
         self.plain.normalizer = normalizers.Sequence([])

@@ -1,6 +1,7 @@
 """Corpus operators against brute force on small made-up texts, odd rows included."""
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -154,3 +155,41 @@ def test_short_passages_match_as_whole_words(spark):
     found = leaks.leaked_passages(docs, spark.createDataFrame(passages, "item_id long, text string")).collect()
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(0, 1), (0, 5), (2, 2), (3, 3), (4, 6), (6, 1), (6, 5)]
     assert all(r["edits"] == 0 and leaks.plain(texts[r["doc_id"]])[r["start"] : r["end"]] == leaks.plain(dict(passages)[r["item_id"]]) for r in found)
+
+
+def fewest_edits(passage: bytes, text: bytes) -> int:
+    """Plain alignment of the passage with any part of the text."""
+    row = [0] * (len(text) + 1)
+    for i, letter in enumerate(passage, 1):
+        new = [i]
+        for j, other in enumerate(text, 1):
+            new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (letter != other)))
+        row = new
+    return min(row)
+
+
+def test_every_match_within_the_edits_is_found():
+    """Passages of all lengths from 10 to 60 bytes, changed in up to one place more than allowed."""
+    picker = random.Random(12)
+    for size in range(10, 61):
+        passage = leaks.plain(prose(size, 20))[:size].strip().ljust(size, b"x")
+        search = leaks.Passages([1], [passage], q=leaks.SHORT_Q if size < leaks.SHORT else leaks.Q)
+        for edits in range(size // 10 + 2):
+            changed = bytearray(passage)
+            for place in sorted(picker.sample(range(size), edits), reverse=True):
+                changed[place : place + 1] = picker.choice((b"", b"q", bytes(changed[place : place + 1]) + b"z"))
+            text = leaks.plain(prose(size + 500, 30)) + b" " + bytes(changed) + b" " + leaks.plain(prose(size + 900, 9))
+            least = fewest_edits(passage, text)
+            assert [found[1] for found in search.search(text)] == ([least] if least <= size // 10 else []), (size, edits)
+
+
+def test_long_repetitive_texts_take_little_memory():
+    """A megabyte of one word, against a passage that repeats it and one that nearly does."""
+    passages = [b"kever " * 60, b"kever " * 30 + b"kiver " * 4 + b"kever " * 30, b"baton " * 50]
+    search = leaks.Passages([1, 2, 3], passages)
+    text = b"kever " * 170_000
+    tracemalloc.start()
+    found = search.search(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [(f[0], f[1]) for f in found] == [(1, 0), (2, 4)] and peak < 200e6
