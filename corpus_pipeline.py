@@ -38,13 +38,15 @@ def long_repeats_cut(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     """Cut strings of 400 bytes that start more than once out of all texts.
 
     A character that loses some of its bytes goes too. Documents without repeats stay as they are.
+    doc_id is a key: rows that repeat one all get the text that is left of the longest of them.
     """
+    left = "_".join(["left", *docs.columns])  # longer than any other column's name
     cut = without_repeats(docs, LONG_STRINGS).where(F.size("spans") > 0)
     kept = F.col("kept").cast("string")
     whole = F.when(F.is_valid_utf8(kept), kept).otherwise(F.regexp_replace(F.make_valid_utf8(kept), "\ufffd", ""))
-    changed = stored(cut.select("doc_id", whole.alias("_kept")), "cut")
-    size = F.coalesce(F.length("_kept"), F.col("n_chars")) if "n_chars" in docs.columns else None
-    anew = {"text": F.coalesce("_kept", "text"), "n_chars": size}
+    changed = stored(cut.select("doc_id", whole.alias(left)), "cut")
+    size = F.coalesce(F.length(left), F.col("n_chars")) if "n_chars" in docs.columns else None
+    anew = {"text": F.coalesce(left, "text"), "n_chars": size}
     columns = [anew[c].cast(docs.schema[c].dataType).alias(c) if c in anew else F.col(c) for c in docs.columns]
     return docs.join(changed, "doc_id", "left").select(columns)
 
