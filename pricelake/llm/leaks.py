@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pricelake.llm.tables import text_runs, texts
 
 EDITS = 0.1  # edits allowed per character of a passage
-Q, SHORT_Q = 7, 5  # bytes in a q-gram, small enough for the bound to be positive at every length
-SHORT = 24  # bytes in plain form below which a passage needs the shorter q-grams
+Q, SHORT_Q = 8, 5  # bytes in a q-gram, small enough for the bound to be positive at every length
+SHORT = 32  # bytes in plain form below which a passage needs the shorter q-grams
 PIECE = 1 << 18  # bytes of a text that are searched at once
 MEETINGS = 1 << 21  # shared q-grams of a piece, at most, unless it is short already
 CROWDED = 32  # shared q-grams for each byte of a piece that only repetitive texts and passages reach

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pricelake.session import new_run_dir, shared_dir
 
+BATCH = 4 << 20  # bytes of texts that a Python task gets at once, about
 FREQUENT = 1_000  # keys that can be told apart as frequent, at most
 
 
@@ -21,7 +22,12 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def texts(docs: DataFrame) -> DataFrame:
-    """doc_id and text alone, so that no other column can clash; a null text is empty."""
+    """doc_id and text alone, so that no other column can clash; a null text is empty.
+
+    Texts go to Python in batches of BATCH bytes instead of 10,000 rows, which can be a hundred
+    times as much and is held several times over on both sides.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
 
