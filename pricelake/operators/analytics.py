@@ -1,18 +1,18 @@
 """Analyses of the Gold history (commodity_name, full_timestamp, price_usd).
 
 Per-commodity "latest" answers use ``max_by`` aggregates, which combine map-side, instead
-of sorting each commodity's history. Whole-history numbering uses the bucketed
-``number_rows`` so no single task sees the whole table.
+of sorting each commodity's history. Whole-history numbering goes moment by moment
+(``number_moments``), so no task sees more than the prices of a moment at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.operators.ordered import hour_of, number_rows, previous_value
+from pricelake.operators.ordered import hour_of, number_moments, number_rows, previous_value
 
 # The fixed watchlist of headline commodities, in display order.
 WATCHLIST = ("Gold", "Silver", "Natural Gas", "Crude Oil")
@@ -69,13 +69,7 @@ def watchlist_latest(history: DataFrame, watchlist: Sequence[str] = WATCHLIST) -
 
 def watchlist_history(history: DataFrame, watchlist: Sequence[str] = WATCHLIST) -> DataFrame:
     """Whole history of the watchlist names, numbered newest first, then by name."""
-    wanted = history.where(F.col("commodity_name").isin(*watchlist))
-    return number_rows(
-        wanted,
-        order=[F.col("full_timestamp").desc(), F.col("commodity_name").asc()],
-        bucket=hour_of(F.col("full_timestamp")),
-        bucket_descending=True,
-    ).select("commodity_name", "full_timestamp", "price_usd", "position")
+    return gold_snapshot(history.where(F.col("commodity_name").isin(*watchlist)))
 
 
 def group_latest_prices(history: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -96,24 +90,15 @@ def group_latest_prices(history: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def gold_timeline(history: DataFrame) -> DataFrame:
     """The history in time order (time renamed ``timestamp``), numbered by time then name."""
-    numbered = number_rows(
-        history,
-        order=[F.col("full_timestamp").asc(), F.col("commodity_name").asc()],
-        bucket=hour_of(F.col("full_timestamp")),
-    )
-    return numbered.select(
+    return number_moments(history, "full_timestamp", "commodity_name").select(
         "commodity_name", F.col("full_timestamp").alias("timestamp"), "price_usd", "position"
     )
 
 
 def gold_snapshot(history: DataFrame) -> DataFrame:
     """The history numbered newest first, then by name: the Gold snapshot's order."""
-    return number_rows(
-        history,
-        order=[F.col("full_timestamp").desc(), F.col("commodity_name").asc()],
-        bucket=hour_of(F.col("full_timestamp")),
-        bucket_descending=True,
-    ).select("commodity_name", "full_timestamp", "price_usd", "position")
+    numbered = number_moments(history, "full_timestamp", "commodity_name", newest_first=True)
+    return numbered.select("commodity_name", "full_timestamp", "price_usd", "position")
 
 
 def gold_preview(history: DataFrame, rows: int = 5) -> DataFrame:
@@ -151,13 +136,15 @@ def price_trend(history: DataFrame) -> DataFrame:
 def price_pivot(history: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """Timestamp by commodity matrix of mean price as doubles; gaps stay null.
 
-    Passing ``names`` avoids the extra job that finds the distinct names.
+    Without ``names`` a first job finds them. They become columns, so there are never more than a
+    schema can hold; naming them lifts Spark's limit on values that it finds by itself.
     """
+    if names is None:
+        names = [r[0] for r in history.select("commodity_name").distinct().orderBy("commodity_name").collect()]
     grouped = history.withColumn("price", F.col("price_usd").cast("double")).groupBy(
         F.col("full_timestamp").alias("timestamp")
     )
-    pivoted = grouped.pivot("commodity_name", list(names) if names is not None else None)
-    return pivoted.agg(F.avg("price"))
+    return grouped.pivot("commodity_name", list(names)).agg(F.avg("price"))
 
 
 def daily_last_price(history: DataFrame) -> DataFrame:
@@ -191,6 +178,34 @@ def daily_price_change(history: DataFrame) -> DataFrame:
     return with_prev.select("commodity_name", "price_date", "close", "prev_close", change.alias("change_pct"))
 
 
+def daily_price_mart(history: DataFrame, days: int = 30) -> DataFrame:
+    """Each commodity's daily close with the figures that dashboards show beside it.
+
+    Change is against the last earlier day with a price; drawdown against the highest close so far.
+    Mean, range and volatility (standard deviation of the changes) cover the ``days`` calendar days
+    that end with the row's. The windows see one row per commodity and day, so the calendar bounds them.
+    """
+    daily = daily_last_price(history).select("commodity_name", "price_date", F.col("price_usd").alias("close"))
+    by_day = Window.partitionBy("commodity_name").orderBy(F.unix_date("price_date"))
+    recent = by_day.rangeBetween(1 - days, Window.currentRow)
+    price = F.col("close").cast("double")
+
+    def above(reference: Column) -> Column:
+        return F.lit(100.0) * (F.try_divide(price, reference) - F.lit(1.0))
+
+    return daily.withColumn("change_pct", above(F.lag(price).over(by_day))).select(
+        "commodity_name",
+        "price_date",
+        "close",
+        "change_pct",
+        F.avg(price).over(recent).alias("avg_close"),
+        F.max(price).over(recent).alias("high_close"),
+        F.min(price).over(recent).alias("low_close"),
+        F.stddev_samp("change_pct").over(recent).alias("volatility_pct"),
+        above(F.max(price).over(by_day)).alias("drawdown_pct"),
+    )
+
+
 def group_price_index(history: DataFrame, catalog: DataFrame) -> DataFrame:
     """Daily mean level of each catalog group's commodities, each 100 on its first day.
 

@@ -116,6 +116,25 @@ def number_rows(
     )
 
 
+def number_moments(df: DataFrame, time: str, tie: str, newest_first: bool = False, out: str = "position") -> DataFrame:
+    """Add ``out``: 1, 2, ... by ``time`` (newest first if wanted), then by ``tie``.
+
+    Rows are sorted only within a moment. Counts per moment are added up within their hour and counts
+    per hour over all hours, so no task holds the rows of an hour, nor all moments. Rows, counts and
+    offsets are all keyed by ``time``.
+    """
+    along = Column.desc if newest_first else Column.asc
+    moments = df.groupBy(time).count().withColumn(_B, hour_of(F.col(time)))
+    hours = moments.groupBy(_B).agg(F.sum("count").alias("_rows"))
+    before = Window.orderBy(along(F.col(_B))).rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select(_B, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_earlier"))
+    within = Window.partitionBy(_B).orderBy(along(F.col(time))).rowsBetween(Window.unboundedPreceding, -1)
+    counted = moments.withColumn("_within", F.coalesce(F.sum("count").over(within), F.lit(0)))
+    offsets = counted.join(hours, _B).select(time, (F.col("_earlier") + F.col("_within")).alias("_offset"))
+    local = df.withColumn("_local", F.row_number().over(Window.partitionBy(time).orderBy(tie)))
+    return local.join(offsets, time).withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint")).drop("_local", "_offset")
+
+
 def running_total(df: DataFrame, order: Column, bucket: Column, value: str, out: str) -> DataFrame:
     """Add ``out``: the sum of ``value`` up to and including each row in ``order``.
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from pricelake import session
 from pricelake.operators import analytics as A
+from pricelake.operators import candles
 from pricelake.operators import gold as G
 from pricelake.operators import price_checks as PC
 from pricelake.operators import quality as Q
@@ -24,9 +25,11 @@ from pricelake.operators import quote_history as QH
 from pricelake.operators import quotes as QT
 from pricelake.operators import stats as ST
 from pricelake.operators.backfill import bar_observations
+from pricelake.operators.versions import price_versions as price_version_spans
 from pricelake.plans import load as L
 from pricelake.plans import refresh as R
 from pricelake.plans import stages as PS
+from pricelake.plans.cleanup import clean_warehouse, layers_of
 from pricelake.plans.warehouse import TABLES, Warehouse
 from pricelake.schemas import PRICE, SILVER
 from pricelake.sources import snapshots as SN
@@ -147,6 +150,13 @@ def price_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PC.price_corrections(S.cleaned_rows(_bronze(spark, tables_dir)), _history(spark, tables_dir))
 
 
+def price_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each observed price with the span in which it was the latest known."""
+    _prep(spark)
+    session.shared_dir(spark)
+    return price_version_spans(S.cleaned_rows(_bronze(spark, tables_dir)).checkpoint())
+
+
 def group_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every cleaned name with its catalog group, or 'Other'."""
     _prep(spark)
@@ -310,6 +320,22 @@ def gold_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.gold_history(wh.table("dim_commodity"), wh.table("dim_time"), wh.table("fact_commodity_price"))
 
 
+def daily_price_mart(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Load Gold, then store the daily table behind price dashboards and return it."""
+    return _written(A.daily_price_mart(gold_incremental_load(spark, tables_dir), days), "daily_price_mart")
+
+
+def warehouse_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load a warehouse, clean it, and tell for each landed row which layers still hold it."""
+    _prep(spark)
+    wh, landed = Warehouse(spark, session.new_run_dir(spark, "cleanup")), _bronze(spark, tables_dir)
+    wh.setup()
+    L.land_bronze(wh, landed, DEFAULT_AS_OF)
+    L.append_silver(wh, landed, as_of=DEFAULT_AS_OF)
+    clean_warehouse(wh, landed, _catalog(spark, tables_dir))
+    return layers_of(landed, wh)
+
+
 def gold_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extend the landed star with the whole history of market bars and return its history."""
     _prep(spark)
@@ -472,6 +498,12 @@ def bars_ingest(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     return QT.bars_ingest(_bars(spark, tables_dir), _as_of(as_of))
 
 
+def price_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly, weekly and monthly candles of each catalog instrument over the whole bar history."""
+    _prep(spark)
+    return candles.price_candles(read_table(spark, tables_dir, "price_bars"), _catalog(spark, tables_dir))
+
+
 def ticker_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct bars of catalog tickers with the instrument's name."""
     _prep(spark)

@@ -25,6 +25,15 @@ def rows(values):
     return sorted((tuple(norm(v) for v in r) for r in values), key=repr)
 
 
+def same(got, expect) -> bool:
+    """Equal rows; a number that a last-digit difference rounds to the other side of an edge still counts."""
+
+    def cell(a, b):
+        return a == b or (isinstance(a, float) and isinstance(b, float) and abs(a - b) < 1.01e-6)
+
+    return len(got) == len(expect) and all(len(a) == len(b) and all(map(cell, a, b)) for a, b in zip(got, expect))
+
+
 def duckdb_rows(tables_dir: str, sql: str):
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
