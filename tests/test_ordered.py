@@ -3,7 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from pricelake.operators.ordered import even_buckets, hour_of, max_before, number_rows, previous_value
+from pricelake.operators.ordered import even_buckets, hour_of, max_before, number_moments, number_rows, previous_value
 from pricelake.operators.silver import with_change
 
 
@@ -66,6 +66,13 @@ def test_number_rows_matches_brute_force(spark):
         assert [per_key[(key, seq)] for _, seq in items] == list(range(1, len(items) + 1))
 
 
+def test_number_moments_matches_brute_force(spark):
+    for newest_first in (False, True):
+        got = {r.seq: r.n for r in number_moments(_frame(spark), "ts", "seq", newest_first, "n").collect()}
+        expect = sorted(_rows(), key=lambda r: (-r[1].timestamp() if newest_first else r[1].timestamp(), r[2]))
+        assert [got[r[2]] for r in expect] == list(range(1, len(expect) + 1))
+
+
 def test_busy_hours_are_split(spark):
     """Made-up prices: one name has most rows in one hour, many of them in one second."""
     rnd = random.Random(3)
