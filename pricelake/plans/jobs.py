@@ -517,14 +517,9 @@ def catalog_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bars_unpivot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bars reshaped wide (one column per field and ticker) and back to long rows.
-
-    The ticker list is the distinct tickers of the feed, one small collected column.
-    """
+    """Bars reshaped wide (columns per field and ticker) and back to long rows."""
     _prep(spark)
-    bars = _bars(spark, tables_dir)
-    tickers = [r[0] for r in bars.select("ticker").distinct().orderBy("ticker").collect()]
-    return QT.bars_unpivot(QT.bars_wide(bars, tickers))
+    return QT.bars_reshaped(_bars(spark, tables_dir))
 
 
 def quote_snapshot(spark: SparkSession, tables_dir: str, as_of=None, label: str = QT.DEFAULT_LABEL) -> DataFrame:

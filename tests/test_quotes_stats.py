@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pricelake.operators import quotes as QT
 from pricelake.operators import stats as ST
+from pricelake.operators.analytics import price_pivot
 from pricelake.plans.load import as_timestamp
 from pricelake.schemas import CATALOG, PRICE
 
@@ -97,6 +98,18 @@ SERIES = {
 }
 
 
+def test_thousands_of_instruments_fit_wide_tables(spark):
+    """Made-up bars and prices of 12,000 instruments, each with one row."""
+    count = 12_000
+    when = F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") % 3)
+    price = F.col("id").cast("double")
+    bars = spark.range(count).select(F.concat(F.lit("T"), "id").alias("ticker"), F.lit("1d").alias("bar_interval"), when.alias("bar_ts"), price.alias("high"), F.lit(None).cast("double").alias("low"), price.alias("close"))
+    back = QT.bars_reshaped(bars)
+    assert back.count() == count and back.exceptAll(bars).count() == 0
+    history = bars.select(F.col("ticker").alias("commodity_name"), F.col("bar_ts").alias("full_timestamp"), F.col("close").alias("price_usd"))
+    assert len(price_pivot(history).columns) == count + 1
+
+
 def test_correlation_grid(spark):
     got = {(r.commodity_a, r.commodity_b): (r.n_shared, r.corr) for r in ST.price_correlation(_history(spark, SERIES), block_size=2).collect()}
     assert len(got) == 25
