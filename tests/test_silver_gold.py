@@ -1,5 +1,6 @@
 import datetime as dt
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from pricelake.operators import quality as Q
 from pricelake.operators import silver as S
 from pricelake.plans import load as L
 from pricelake.plans.warehouse import Warehouse
+from pricelake.schemas import DIM_COMMODITY, DIM_TIME, FACT
 
 
 def test_silver_rows_and_change(spark):
@@ -135,3 +137,21 @@ def test_rebuild_ignores_stored_gold(spark):
         ("Gold", dt.datetime(2024, 1, 1, 11, 0), 110.0),
         ("Gold", dt.datetime(2024, 1, 2, 4, 30), 99.0),
     ]
+
+
+def test_new_facts_without_ids_spread_over_tasks(spark):
+    pairs = [(n, f"Name {n % 20}", dt.datetime(2024, 1, 1 + n // 20), Decimal(n + 1)) for n in range(200)]
+    silver = spark.createDataFrame(pairs, "ingest_seq long, commodity_name string, timestamp timestamp_ntz, price_usd decimal(18,6)")
+    dim_c = spark.createDataFrame([(1, "Name 0")], DIM_COMMODITY)
+    dim_t = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), 2024, 1, 1, 0, 0)], DIM_TIME)
+    fact = spark.createDataFrame([(1, 1, 1, Decimal(5))], FACT)
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in plain}
+    try:
+        for k, v in plain.items():
+            spark.conf.set(k, v)
+        sizes = [r["count"] for r in G.new_facts(silver, dim_c, dim_t, fact).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(sizes) == 199 and max(sizes) < 100
