@@ -32,6 +32,14 @@ def test_csv_round_trip_keeps_text(spark):
     assert back[5][2:] == ("line\nbreak", None, None, " ")
 
 
+def test_csv_files_stay_small_enough_for_one_task(spark):
+    path = tempfile.mkdtemp(prefix="csv-") + "/bronze"
+    src = landed(spark, [(n, "Gold", "1", "2024-01-01", "f") for n in range(25)]).coalesce(1)
+    SN.write_csv(src.select("ingest_seq", "batch_id", "commodity_name", "price_usd", "timestamp", "source"), path, rows_per_file=10)
+    files = SN.read_bronze_csv(spark, path).groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in files) == [5, 10, 10]
+
+
 def test_latest_snapshot_by_name_not_time(spark):
     rows = [(1, "Gold", "1", "2024-01-01", "f")]
     early = landed(spark, rows, batch_id="20240101_100000", landed_at=dt.datetime(2024, 1, 5))
