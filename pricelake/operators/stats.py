@@ -2,9 +2,8 @@
 
 Correlation is computed from pairwise moment sums (a masked Gram matrix), so it never
 joins a timestamp's prices with each other. Commodities are split into blocks; each row
-is sent once to every block pair that contains its block, and every (block pair, time
-slice) group builds its small dense matrices with NumPy inside one Arrow-batched task.
-Partial sums then combine in an ordinary grouped aggregation.
+is sent once to every block pair that contains its block, and one Arrow-batched task per
+block pair builds its dense matrices with NumPy and returns all of its pairs, finished.
 """
 
 from __future__ import annotations
@@ -23,68 +22,62 @@ from pricelake.operators.components import connected_components
 # Ship this module's task functions by value, so Python workers need not import the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Timestamps in a slice, about: with the block size this bounds the matrices of one group.
-TIMES_PER_SLICE = 4096
-
-_MOMENTS = "i INT, j INT, n BIGINT, sx DOUBLE, sy DOUBLE, sxx DOUBLE, syy DOUBLE, sxy DOUBLE, " \
-    "min_x DOUBLE, max_x DOUBLE, min_y DOUBLE, max_y DOUBLE"
-
-
-def _block_moments(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Moment sums of every (i, j) column pair of one block pair over one time slice."""
-    bi, bj = int(pdf["bi"].iloc[0]), int(pdf["bj"].iloc[0])
-    cols, col_pos = np.unique(pdf["idx"].to_numpy(), return_inverse=True)
-    _, row_pos = np.unique(pdf["ts"].to_numpy(), return_inverse=True)
-    t, c = int(row_pos.max()) + 1, len(cols)
-    x = np.zeros((t, c))
-    m = np.zeros((t, c))
-    x[row_pos, col_pos] = pdf["x"].to_numpy()
-    m[row_pos, col_pos] = 1.0
-    n = m.T @ m
-    sx = (x.T @ m)  # sx[i, j] = sum of x_i where j is present
-    sxx = ((x * x).T @ m)
-    sxy = x.T @ x
-    present = m.astype(bool)
-    lo = np.where(present, x, np.inf)
-    hi = np.where(present, x, -np.inf)
-    min_x = np.full((c, c), np.inf)
-    max_x = np.full((c, c), -np.inf)
-    for j in range(c):
-        rows = present[:, j]
-        if rows.any():
-            min_x[:, j] = lo[rows].min(axis=0)
-            max_x[:, j] = hi[rows].max(axis=0)
-    blk = pdf.groupby("idx")["blk"].first().reindex(cols).to_numpy()
-    ii, jj = np.nonzero(n > 0)
-    keep = ((blk[ii] == bi) & (blk[jj] == bj)) | ((blk[ii] == bj) & (blk[jj] == bi))
-    ii, jj = ii[keep], jj[keep]
-    return pd.DataFrame(
-        {
-            "i": cols[ii].astype("int32"),
-            "j": cols[jj].astype("int32"),
-            "n": n[ii, jj].astype("int64"),
-            "sx": sx[ii, jj],
-            "sy": sx[jj, ii],
-            "sxx": sxx[ii, jj],
-            "syy": sxx[jj, ii],
-            "sxy": sxy[ii, jj],
-            "min_x": min_x[ii, jj],
-            "max_x": max_x[ii, jj],
-            "min_y": min_x[jj, ii],
-            "max_y": max_x[jj, ii],
-        }
-    )
+# Largest block, and cells of one matrix of prices (timestamps by commodities): they bound a task's memory.
+BLOCK, CELLS = 1024, 8_000_000
+
+_PAIRS = "i INT, j INT, n_shared BIGINT, corr DOUBLE"
+
 
+def _is_constant(x: np.ndarray, m: np.ndarray, other: np.ndarray, n: np.ndarray, variance: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    """Whether each column of ``x`` keeps one value where a column of ``other`` is present too.
 
-def price_correlation(history: DataFrame, block_size: int = 256, time_slices: int | None = None) -> DataFrame:
+    Only pairs whose variance is within rounding of zero are looked at value by value.
+    """
+    constant = np.zeros(n.shape, dtype=bool)
+    doubtful = (n >= 2) & (variance <= 1e-9 * squares)
+    for i in np.flatnonzero(doubtful.any(axis=1)):
+        js, rows = np.flatnonzero(doubtful[i]), m[:, i] > 0
+        shared, value = other[rows][:, js] > 0, x[rows, i][:, None]
+        constant[i, js] = np.where(shared, value, np.inf).min(axis=0) == np.where(shared, value, -np.inf).max(axis=0)
+    return constant
+
+
+def _block_correlations(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+    """Correlation and shared timestamps of every commodity of one block with every one of another."""
+    times, at = np.unique(pdf["ts"].to_numpy(), return_inverse=True)
+    blk, idx, price = pdf["blk"].to_numpy(), pdf["idx"].to_numpy(), pdf["x"].to_numpy()
+
+    def matrices(block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        own = blk == block
+        ids, column = np.unique(idx[own], return_inverse=True)
+        x, m = np.zeros((len(times), len(ids))), np.zeros((len(times), len(ids)))
+        x[at[own], column], m[at[own], column] = price[own], 1.0
+        return ids, x, m
+
+    a, xa, ma = matrices(key[0])
+    b, xb, mb = (a, xa, ma) if key[0] == key[1] else matrices(key[1])
+    n, sa, sb = ma.T @ mb, xa.T @ mb, ma.T @ xb
+    saa, sbb = (xa * xa).T @ mb, ma.T @ (xb * xb)
+    count = np.maximum(n, 1)
+    va, vb = saa - sa * sa / count, sbb - sb * sb / count
+    flat = _is_constant(xa, ma, mb, n, va, saa) | _is_constant(xb, mb, ma, n.T, vb.T, sbb.T).T
+    defined = (n >= 2) & ~flat & (va > 0) & (vb > 0)
+    spread = np.sqrt(np.where(defined, va * vb, 1.0))
+    corr = np.where(defined, np.clip((xa.T @ xb - sa * sb / count) / spread, -1.0, 1.0), np.nan)
+    i, j = np.repeat(a, len(b)), np.tile(b, len(a))
+    pairs = pd.DataFrame({"i": i, "j": j, "n_shared": n.ravel().astype("int64"), "corr": corr.ravel()})
+    return pairs if key[0] == key[1] else pd.concat([pairs, pairs.rename(columns={"i": "j", "j": "i"})[["i", "j", "n_shared", "corr"]]])
+
+
+def price_correlation(history: DataFrame, block_size: int | None = None) -> DataFrame:
     """Pearson correlation of price levels for every ordered pair of commodities.
 
     ``n_shared`` counts timestamps where both have a price; ``corr`` is null when fewer
     than two are shared or either series is constant over them. Every pair appears.
     Prices are centred on each commodity's mean first, which keeps the moment sums
-    well conditioned.
+    well conditioned. Only prices are shuffled, never pairs, whose number grows with the
+    square of the commodities.
     """
-    spark = history.sparkSession
     prices = history.groupBy("commodity_name", F.col("full_timestamp").alias("ts")).agg(
         F.avg(F.col("price_usd").cast("double")).alias("x")
     )
@@ -93,58 +86,24 @@ def price_correlation(history: DataFrame, block_size: int = 256, time_slices: in
     names = names.withColumn("idx", (F.row_number().over(Window.orderBy("commodity_name")) - 1).cast("int"))
     names = names.cache()
     k = names.count()
-    blocks = max(1, math.ceil(k / block_size))
-    pairs_per_slice = blocks * (blocks + 1) // 2
-    if time_slices is None:
-        shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    if block_size is None:
         instants = history.agg(F.approx_count_distinct("full_timestamp")).first()[0]
-        time_slices = max(1, shuffle // pairs_per_slice, math.ceil(instants / TIMES_PER_SLICE))
+        block_size = max(16, min(BLOCK, CELLS // max(instants, 1), math.ceil(k / 8)))
+    blocks = max(1, math.ceil(k / block_size))
 
     rows = prices.join(names.select("commodity_name", "idx", "center"), "commodity_name").select(
         "ts", "idx", (F.col("x") - F.col("center")).alias("x"), F.floor(F.col("idx") / block_size).cast("int").alias("blk")
     )
     other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
     routed = rows.select("*", other).select(
-        "ts",
-        "idx",
-        "x",
-        "blk",
-        F.least("blk", "other").alias("bi"),
-        F.greatest("blk", "other").alias("bj"),
-        F.pmod(F.hash("ts"), F.lit(time_slices)).alias("slice"),
-    )
-    partial = routed.groupBy("bi", "bj", "slice").applyInPandas(_block_moments, _MOMENTS)
-    sums = partial.groupBy("i", "j").agg(
-        F.sum("n").alias("n"),
-        *[F.sum(c).alias(c) for c in ("sx", "sy", "sxx", "syy", "sxy")],
-        F.min("min_x").alias("min_x"),
-        F.max("max_x").alias("max_x"),
-        F.min("min_y").alias("min_y"),
-        F.max("max_y").alias("max_y"),
+        "ts", "idx", "x", "blk", F.least("blk", "other").alias("bi"), F.greatest("blk", "other").alias("bj")
     )
-    n = F.col("n").cast("double")
-    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
-    raw = cov / F.sqrt(vx * vy)
-    defined = (F.col("n") >= 2) & (F.col("min_x") < F.col("max_x")) & (F.col("min_y") < F.col("max_y")) & (vx > 0) & (vy > 0)
-    corr = F.when(defined, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), raw)))
-    stats = sums.select("i", "j", "n", corr.alias("corr"))
-
+    # a set number of tasks: little data makes much work here
+    spread = routed.repartition(min(blocks * (blocks + 1) // 2, 10_000), "bi", "bj")
+    pairs = spread.groupBy("bi", "bj").applyInPandas(_block_correlations, _PAIRS)
     a = names.select(F.col("idx").alias("i"), F.col("commodity_name").alias("commodity_a"))
-    grid = a.select("i", "commodity_a", F.explode(F.sequence(F.lit(0), F.lit(max(k - 1, 0)))).alias("j"))
-    grid = grid.where(F.col("j") < F.lit(k))
     b = names.select(F.col("idx").alias("j"), F.col("commodity_name").alias("commodity_b"))
-    return (
-        grid.join(b, "j")
-        .join(stats, ["i", "j"], "left")
-        .select(
-            "commodity_a",
-            "commodity_b",
-            F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_shared"),
-            "corr",
-        )
-    )
+    return pairs.join(a, "i").join(b, "j").select("commodity_a", "commodity_b", "n_shared", "corr")
 
 
 def _price_ranges(history: DataFrame, bins: int) -> DataFrame:

@@ -151,3 +151,12 @@ def test_histogram_and_density(spark):
     assert abs(at_one - 0.249343) < 1e-6
     assert abs(dens[("T", 1)].density - at_one * 3 * 2 / 20) < 1e-12
     assert dens[("T", 200)].price == 3.0
+
+
+def test_correlation_shuffles_prices_not_pairs(spark, capsys):
+    series = {f"S{i:02d}": [i + (k * i) % 7 for k in range(4)] for i in range(60)}
+    grid = ST.price_correlation(_history(spark, series), block_size=20)
+    assert grid.count() == 3600
+    grid.explain()
+    above = capsys.readouterr().out.split("FlatMapGroupsInPandas")[0]
+    assert "Aggregate" not in above and "LeftOuter" not in above and "SortMergeJoin" not in above
