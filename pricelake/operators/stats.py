@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.operators.components import connected_components
+from pricelake.session import shared_dir
 
 # Ship this module's task functions by value, so Python workers need not import the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -204,12 +205,13 @@ def correlation_clusters(correlations: DataFrame, threshold: float = 0.9, min_sh
     the links, however long their chains. The cluster is named after its alphabetically
     first member.
     """
-    names = correlations.select(F.col("commodity_a").alias("commodity_name")).distinct()
-    links = correlations.where(
-        (F.col("commodity_a") < F.col("commodity_b"))
-        & (F.col("n_shared") >= min_shared)
-        & (F.col("corr") >= threshold)
-    ).select(F.col("commodity_a").alias("a"), F.col("commodity_b").alias("b"))
+    a, b = F.col("commodity_a"), F.col("commodity_b")
+    linked = (a < b) & (F.col("n_shared") >= min_shared) & (F.col("corr") >= threshold)
+    shared_dir(correlations.sparkSession)
+    # every name stands on the diagonal or in a link, so one pass over all pairs finds both
+    kept = correlations.where(linked | (a == b)).select(a.alias("a"), b.alias("b")).checkpoint()
+    names = kept.select(F.explode(F.array("a", "b")).alias("commodity_name")).distinct()
+    links = kept.where("a < b")
     found = connected_components(links).withColumnRenamed("node", "commodity_name")
     labels = names.join(found, "commodity_name", "left").select(
         "commodity_name", F.coalesce("component", "commodity_name").alias("cluster")

@@ -30,3 +30,17 @@ def test_a_long_chain_is_one_cluster(spark):
     rows = [(a, b, 20, 0.95) for x, y in zip(names, names[1:]) for a, b in ((x, y), (y, x))]
     got = correlation_clusters(spark.createDataFrame(rows, "commodity_a string, commodity_b string, n_shared long, corr double"))
     assert {(r.cluster, r.cluster_size) for r in got.collect()} == {("N000", 200)}
+
+
+def test_correlations_are_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = [(a, b, 20, 0.95) for a in "ABC" for b in "ABC"]
+    corr = spark.createDataFrame(rows, "commodity_a string, commodity_b string, n_shared long, corr double")
+    assert correlation_clusters(corr.mapInPandas(counted, corr.schema)).count() == 3
+    assert seen.value == len(rows)
