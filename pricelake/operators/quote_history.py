@@ -157,21 +157,32 @@ def quote_history(
         F.coalesce(chosen("low"), price).alias("low"),
         change.alias("change"),
     ).where(F.col("price").isNotNull())
-    # Each update's quote holds until the ticker's next update: a bounded run-time range.
-    spread = quotes.withColumn(
-        "run_ts", F.explode(F.sequence("first_run", "last_run", F.expr(f"INTERVAL {step} SECONDS")))
-    )
-    named = spread.join(catalog.select("ticker", "commodity_name", "commodity_group"), "ticker")
-    return named.select(
-        "run_ts",
+    # All that doesn't depend on the run time is made once per update, not once per run.
+    named = quotes.join(catalog.select("ticker", "commodity_name", "commodity_group"), "ticker").select(
+        "first_run",
+        "last_run",
         "commodity_name",
         F.coalesce(F.col("commodity_group"), F.lit("Other")).alias("commodity_group"),
         round_like_python(F.col("price")).alias("price_usd"),
         round_like_python(F.col("high")).alias("today_high"),
         round_like_python(F.col("low")).alias("today_low"),
-        F.date_format("run_ts", DATE_FORMAT).alias("date"),
-        F.date_format("run_ts", CLOCK_FORMAT).alias("time"),
         round_like_python(F.col("change")).alias("price_change_pct"),
         F.date_format(F.col("price_ts"), ISO_UTC_FORMAT).alias("timestamp"),
+    )
+    # Each update's quote holds until the ticker's next update: a bounded run-time range.
+    spread = named.withColumn(
+        "run_ts", F.explode(F.sequence("first_run", "last_run", F.expr(f"INTERVAL {step} SECONDS")))
+    )
+    return spread.select(
+        "run_ts",
+        "commodity_name",
+        "commodity_group",
+        "price_usd",
+        "today_high",
+        "today_low",
+        F.date_format("run_ts", DATE_FORMAT).alias("date"),
+        F.date_format("run_ts", CLOCK_FORMAT).alias("time"),
+        "price_change_pct",
+        "timestamp",
         F.lit(label).alias("source"),
     )

@@ -62,3 +62,11 @@ def test_history_with_two_daily_bars_on_one_date(spark):
 
 def rows_of(df):
     return rows(df.collect())
+
+
+def test_texts_are_made_before_quotes_repeat(spark, capsys):
+    bars = spark.createDataFrame([], "ticker string, bar_interval string, bar_ts timestamp, high double, low double, close double")
+    catalog = spark.createDataFrame([], "ticker string, commodity_name string, commodity_group string")
+    QH.quote_history(bars, catalog, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)).explain()
+    repeated = capsys.readouterr().out.split("Generate")[0]
+    assert "date_format(run_ts" in repeated and "+00:00" not in repeated and "Join" not in repeated
