@@ -99,3 +99,9 @@ def test_newest_snapshot_file_by_name(spark):
     picked = SN.read_newest_snapshot(spark, folder).collect()
     assert [(r.ingest_seq, r.price_usd) for r in picked] == [(2, "2")]
     assert SN.read_newest_snapshot(spark, tempfile.mkdtemp(prefix="empty-")) is None
+
+
+def test_bronze_dedupe_sorts_only_dealt_out_rows(spark, capsys):
+    Q.bronze_dedupe(landed(spark, ODD_ROWS)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
