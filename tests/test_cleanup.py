@@ -52,3 +52,10 @@ def test_versions_of_a_pair_quoted_over_and_over(spark):
                 starts.append((price, seq, at))
         ends = [s[2] for s in starts[1:]] + [None]
         assert got[name] == {n: (*s, end) for n, (s, end) in enumerate(zip(starts, ends), 1)}
+
+
+def test_versions_shuffle_rows_once(spark, capsys):
+    when = dt.datetime(2024, 1, 1)
+    frame = spark.createDataFrame([(1, "Gold", when, 5, "feed", when)], "ingest_seq long, commodity_name string, timestamp timestamp_ntz, price_usd int, source string, landed_at timestamp_ntz")
+    price_versions(frame).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
