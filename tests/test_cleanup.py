@@ -7,7 +7,7 @@ from fixtures import landed
 from pricelake.operators.versions import price_versions
 from pricelake.plans import load as L
 from pricelake.plans.cleanup import clean_warehouse, layers_of
-from pricelake.plans.warehouse import Warehouse
+from pricelake.plans.warehouse import DAILY_BRONZE, Warehouse
 
 ROWS = [
     (1, " gold", "1", "2024-01-01T10:00:00Z", "feed"),
@@ -59,3 +59,13 @@ def test_versions_shuffle_rows_once(spark, capsys):
     frame = spark.createDataFrame([(1, "Gold", when, 5, "feed", when)], "ingest_seq long, commodity_name string, timestamp timestamp_ntz, price_usd int, source string, landed_at timestamp_ntz")
     price_versions(frame).explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_bronze_by_day_replaces_only_the_replayed_batch(spark, tmp_path):
+    wh = Warehouse(spark, f"{tmp_path}/wh", layout=DAILY_BRONZE)
+    wh.setup()
+    row = ("Gold", "1", "2024-01-01", "feed")
+    L.land_bronze(wh, landed(spark, [(1, *row), (2, *row)], "20240101_000000").unionByName(landed(spark, [(3, *row)], "20240101_120000")))
+    L.land_bronze(wh, landed(spark, [(4, *row)], "20240101_000000"))
+    wh.refresh()
+    assert sorted(r.ingest_seq for r in wh.table("bronze_commodity_prices").collect()) == [3, 4]
