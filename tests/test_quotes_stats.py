@@ -160,3 +160,10 @@ def test_correlation_shuffles_prices_not_pairs(spark, capsys):
     grid.explain()
     above = capsys.readouterr().out.split("FlatMapGroupsInPandas")[0]
     assert "Aggregate" not in above and "LeftOuter" not in above and "SortMergeJoin" not in above
+
+
+def test_wide_bars_are_gathered_one_row_at_a_time(spark, capsys):
+    bars = spark.createDataFrame([], "ticker string, bar_interval string, bar_ts timestamp, high double, low double, close double")
+    QT.bars_reshaped(bars, width=3).explain()
+    wide = [line for line in capsys.readouterr().out.splitlines() if "max(CASE WHEN" in line]
+    assert wide and all("SortAggregate" in line for line in wide)
