@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.operators.gold import gold_history
 from pricelake.operators.ordered import number_rows, running_total
 from pricelake.operators.silver import classify
-from pricelake.session import shared_dir
+from pricelake.session import stored
 
 LANDING = ["file_name", "landed_at"]
 LANDINGS_PER_BUCKET = 1_000_000  # arrival numbers whose landings are numbered together
@@ -19,19 +19,16 @@ def load_run_log(bronze: DataFrame, dim_commodity: DataFrame, dim_time: DataFram
 
     Landings follow their smallest arrival number, which also tells them apart. A name, a time or
     a pair of both is new in the first landing that holds it, unless the stored star does; the star
-    holds a pair if a fact links it. Bronze is parsed once, into counts per landing, name and time.
+    holds a pair if a fact links it. Bronze is parsed and shuffled once, to find where each row's landing
+    starts; a landing is one snapshot file, so its rows fit a window.
     """
-    shared_dir(bronze.sparkSession)
     kept = F.col("reject_reason").isNull()
     keys = [F.when(kept, F.col(c)).alias(name) for c, name in (("_name", "commodity_name"), ("_ts", "full_timestamp"))]
-    counts = classify(bronze).groupBy(*LANDING, kept.alias("kept"), *keys).agg(F.count(F.lit(1)).alias("rows"), F.min("ingest_seq").alias("first"))
-    counts = counts.checkpoint()
-    landings = counts.groupBy(*LANDING).agg(
-        F.min("first").alias("start"),
-        F.sum("rows").alias("bronze_rows"),
-        F.coalesce(F.sum(F.when(F.col("kept"), F.col("rows"))), F.lit(0)).alias("silver_rows"),
-    )
-    silver = counts.where("kept").join(landings.select(*LANDING, "start"), LANDING)
+    rows = classify(bronze).select(*LANDING, "ingest_seq", kept.alias("kept"), *keys)
+    start = F.min("ingest_seq").over(Window.partitionBy(*LANDING))
+    rows = stored(rows.withColumn("start", start).drop("ingest_seq"), "landed_rows")
+    landings = rows.groupBy(*LANDING, "start").agg(F.count(F.lit(1)).alias("bronze_rows"), F.count_if("kept").alias("silver_rows"))
+    silver = rows.where("kept")
     star = {
         "new_commodities": (["commodity_name"], dim_commodity),
         "new_times": (["full_timestamp"], dim_time),
@@ -45,7 +42,7 @@ def load_run_log(bronze: DataFrame, dim_commodity: DataFrame, dim_time: DataFram
     bucket = F.floor(F.col("start") / LANDINGS_PER_BUCKET)
     log = number_rows(log.checkpoint(), [F.col("start")], bucket, out="load_number")
     log = running_total(log, F.col("start"), bucket, "new_facts", "_added")
-    stored = fact.agg(F.count(F.lit(1)).alias("_stored"))  # one row
-    return log.join(F.broadcast(stored)).select(
+    facts = fact.agg(F.count(F.lit(1)).alias("_stored"))  # one row
+    return log.join(F.broadcast(facts)).select(
         "load_number", *LANDING, "bronze_rows", "silver_rows", *star, (F.col("_stored") + F.col("_added")).alias("gold_fact_rows")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fixtures import DIRTY_ROWS, landed
 from pricelake.operators import gold as G
 from pricelake.operators import silver as S
+from pricelake.operators import run_log
 from pricelake.operators.run_log import load_run_log
 from pricelake.plans import jobs, stages
 from pricelake.plans.warehouse import Warehouse
@@ -89,6 +90,12 @@ def test_run_log_credits_the_first_landing(spark):
     ]
 
 
+def test_run_log_shuffles_parsed_rows_once(spark, small_tables, monkeypatch, capsys):
+    monkeypatch.setattr(run_log, "stored", lambda rows, table: rows.explain() or rows, raising=False)
+    run_log.load_run_log(jobs._bronze(spark, small_tables), *jobs._star(spark, small_tables))
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_run_log_adds_up(spark, small_tables):
     log = jobs.load_run_log(spark, small_tables)
     total = log.agg(F.sum("bronze_rows"), F.sum("silver_rows"), F.sum("new_facts"), F.max("gold_fact_rows")).first()
