@@ -4,6 +4,7 @@ import random
 from pyspark.sql import functions as F
 
 from pricelake.operators.ordered import even_buckets, hour_of, max_before, number_moments, number_rows, previous_value
+from pricelake.operators import silver
 from pricelake.operators.silver import with_change
 
 
@@ -92,3 +93,14 @@ def test_busy_hours_are_split(spark):
     for seq, _, name, _, _, _, _, _, _, price in sorted(rows, key=lambda r: (r[4], r[0])):
         assert abs(got[seq] - (100 * (price / last[name] - 1) if name in last else 0)) < 1e-4
         last[name] = price
+
+
+def test_only_large_names_are_split(spark, monkeypatch):
+    """Made-up prices: one name is quoted every hour, the other in a few hours."""
+    rows = [(n, "b", name, n + 1, dt.datetime(2024, 1, 1) + dt.timedelta(hours=n), "f", 2024, 1, 1, float(n + 1)) for name, count in (("Gold", 40), ("Tin", 5)) for n in range(count)]
+    schema = "ingest_seq long, batch_id string, commodity_name string, price_usd int, timestamp timestamp_ntz, source string, year int, month int, day int, _price double"
+    seen, split = [], silver.even_buckets
+    monkeypatch.setattr(silver, "even_buckets", lambda *a: seen.append(split(*a)) or seen[-1])
+    assert silver.with_change(spark.createDataFrame(rows, schema), busy=20).count() == 45
+    spans = {r[0]: r[1] for r in seen[0].groupBy("commodity_name").agg(F.count_distinct("_span")).collect()}
+    assert spans == {"Gold": 40, "Tin": 1}
