@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.text import normalize_name
 from pricelake.operators.ordered import hour_of, max_before
+from pricelake.session import stored
 
 
 def price_corrections(silver: DataFrame, history: DataFrame) -> DataFrame:
@@ -42,7 +43,8 @@ def silver_bar_check(silver: DataFrame, bars: DataFrame, catalog: DataFrame) ->
 
     Bars without a close don't count; of several tickers' bars at one time the smallest ticker's
     does. Bars and Silver rows are put in one time order, split by hour, so the as-of match needs
-    no join on ranges and a busy name no single task.
+    no join on ranges and a busy name no single task. Both are stored first, since the match reads
+    them twice and ``silver`` may have to be parsed.
     """
     names = catalog.select("ticker", normalize_name(F.col("commodity_name")).alias("commodity_name"))
     closed = (F.col("bar_interval") == "1m") & F.col("close").isNotNull() & ~F.isnan("close")
@@ -59,7 +61,7 @@ def silver_bar_check(silver: DataFrame, bars: DataFrame, catalog: DataFrame) ->
     )
     rows = silver.select("ingest_seq", "commodity_name", "timestamp", "price_usd")
     matched = max_before(
-        rows.unionByName(known, allowMissingColumns=True),
+        stored(rows.unionByName(known, allowMissingColumns=True), "prices_and_bars"),
         keys=["commodity_name"],
         order=[F.col("timestamp"), F.col("ingest_seq").asc_nulls_first()],
         bucket=hour_of(F.col("timestamp")),

@@ -39,6 +39,15 @@ def test_bar_at_or_before_each_price(spark):
     assert deviation == {1: None, 2: 10.0, 3: 0.0, 4: -10.0, 5: None, 6: None}
 
 
+def test_bar_check_reads_its_input_once(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "Gold", at(2), Decimal(55), "feed")], SILVER)
+    rows.write.parquet(f"{tmp_path}/silver")
+    bars, catalog = spark.createDataFrame([("A", "1m", at(1), 50.0)], BARS), spark.createDataFrame([("A", "Gold", None)], CATALOG)
+    checked = silver_bar_check(spark.read.parquet(f"{tmp_path}/silver"), bars, catalog)
+    assert [r["bar_close"] for r in checked.collect()] == [50.0]
+    assert not [f for f in checked.inputFiles() if str(tmp_path) in f]
+
+
 def test_restated_prices(spark):
     rows = [
         (1, "Gold", at(1), 10), (2, "Gold", at(1), 11),  # restated
