@@ -104,3 +104,14 @@ def test_only_large_names_are_split(spark, monkeypatch):
     assert silver.with_change(spark.createDataFrame(rows, schema), busy=20).count() == 45
     spans = {r[0]: r[1] for r in seen[0].groupBy("commodity_name").agg(F.count_distinct("_span")).collect()}
     assert spans == {"Gold": 40, "Tin": 1}
+
+
+def test_calm_names_take_one_window(spark):
+    """Made-up prices of two names."""
+    rows = [(n, "b", name, n, dt.datetime(2024, 1, 1) + dt.timedelta(hours=n), "f", 2024, 1, 1, float(n)) for n, name in enumerate(["Tin", "Gold", "Gold"] * 10, 1)]
+    schema = "ingest_seq long, batch_id string, commodity_name string, price_usd int, timestamp timestamp_ntz, source string, year int, month int, day int, _price double"
+    frame = spark.createDataFrame(rows, schema)
+    calm = with_change(frame, busy=20)
+    assert sorted(calm.collect()) == sorted(with_change(frame, busy=15).collect())
+    plan = calm._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 1 and "Join" not in plan
