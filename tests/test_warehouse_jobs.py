@@ -1,6 +1,7 @@
 """The jobs that set up and refresh a whole warehouse, over the smallest landed tables."""
 
 from pricelake.plans import jobs
+from pricelake.plans.warehouse import Warehouse
 
 
 def test_declared_tables_start_with_the_landed_star(spark, small_tables):
@@ -18,3 +19,14 @@ def test_refresh_adds_the_new_quotes_to_gold(spark, small_tables):
     quoted = {r["commodity_name"].lower() for r in jobs.quote_snapshot(spark, small_tables).collect()}
     assert loaded <= refreshed
     assert {name.lower() for name, _ in refreshed - loaded} <= quoted
+
+
+def test_first_load_is_not_joined_to_the_empty_table(spark, tmp_path, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path))
+    wh.setup()
+    plans, append = [], wh.append
+    monkeypatch.setattr(wh, "append", lambda table, df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or append(table, df))
+    for names in (["Gold", "Tin"], ["Gold", "Zinc"]):
+        wh.append_new("dim_commodity", spark.createDataFrame(list(enumerate(names, 1)), "commodity_id long, commodity_name string"), ["commodity_name"])
+    assert ["Join" in plan for plan in plans] == [False, True]
+    assert sorted(r["commodity_name"] for r in wh.table("dim_commodity").collect()) == ["Gold", "Tin", "Zinc"]
