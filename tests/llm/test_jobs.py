@@ -139,6 +139,23 @@ def test_pipeline_stages_drop_and_cut_what_they_should(spark, tables, rows):
     assert {r.doc_id for r in packed} == clean.keys()
 
 
+def test_pipeline_cuts_repeated_words_and_long_strings(spark, tables):
+    """Sixty short words and one long word are cut wherever they stand.
+
+    49 words that repeat stay, and so do texts that repeat a benchmark passage, for the next stage to drop.
+    """
+    picker = random.Random(5)
+    short, few = (" ".join("".join(picker.choices("abcdefgh", k=4)) for _ in range(n)) for n in (60, 49))
+    word = "".join(picker.choices("abcdefgh", k=450))
+    assert len(short) < 400
+    texts = [f"One {short}\nlast  line.", f"Two\t{short.replace(' ', '  ', 1)} é", f"{word} three", f"Four {word}", f"Five {few} 5", f"Six {few} 6", None]
+    texts += [f"{number} {few} {PASSAGE} end {number}" for number in ("Seven", "Eight")]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    found = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.long_repeats_cut(spark, docs, tables).collect()}
+    left = ["One \nlast  line.", "Two\t é", " three", "Four ", *texts[4:]]
+    assert found == {i: (t, len(t or "")) for i, t in enumerate(left)}
+
+
 def test_empty_tables(spark):
     """No documents, labels or benchmark items: each job and the pipeline return no rows."""
     empty = written(spark, [])
