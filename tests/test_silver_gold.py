@@ -155,3 +155,31 @@ def test_new_facts_without_ids_spread_over_tasks(spark):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert sum(sizes) == 199 and max(sizes) < 100
+
+
+def test_new_facts_are_numbered_without_a_shuffle(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    wh.setup()
+    ids = spark.range(0, 1000, 1, 20)
+    fresh = ids.selectExpr("id AS commodity_id", "id AS time_id", "1.5 AS price_usd", "TIMESTAMP_NTZ '2026-09-01 00:00:00' AS full_timestamp")
+    facts = L._numbered_dated_facts(wh, fresh)
+    assert "Exchange" not in facts._jdf.queryExecution().executedPlan().toString()
+    low, high, distinct = facts.agg(F.min("fact_id"), F.max("fact_id"), F.count_distinct("fact_id")).first()
+    assert distinct == 1000 and high - low < 8 << 33  # the block that is reserved for 8 shuffle partitions
+
+
+def test_large_and_small_loads_add_the_same_facts(spark, tmp_path, monkeypatch):
+    """Made-up rows, some of whose pairs an earlier load has linked."""
+
+    def history(folder):
+        wh = Warehouse(spark, f"{tmp_path}/{folder}")
+        wh.setup()
+        silver = S.silver_clean(landed(spark)).checkpoint()
+        for part in (silver.where("ingest_seq > 2"), silver, silver):
+            L.extend_gold(wh, part)
+        return sorted(G.gold_history(*(wh.table(t) for t in ("dim_commodity", "dim_time", "fact_commodity_price"))).collect())
+
+    small = history("small")
+    monkeypatch.setattr(L, "SMALL_LOAD", 0)
+    assert history("large") == small
+    assert [float(r.price_usd) for r in small] == [75.0, 100.0, 110.0, 99.0]
