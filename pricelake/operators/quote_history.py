quote_history: find each run's last bar with windows instead of joins

Symptom: the history shuffled far more than it read, since closes were joined back to their own bars and the states of both intervals were grouped, joined and then sorted once more per ticker.
Evidence: on ten times the sf0.1 bars the plan had 11 shuffles and 2 sort-merge joins, wrote 378 MB of shuffle and read 4.68 million rows.
Fix: a window over the day finds the previous close where the bars are, only the last bar that a run sees on a day goes on, and one window per ticker carries both intervals forward.
Effect: at 1 GB of input CPU 1753 -> 1421 s, shuffle 3.92 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.64 GB, longest task 104 -> 100 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 8671 -> 6993 s, shuffle 24.33 -> 9.90 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 3.78 GB, longest task 133 -> 112 s, peak JVM execution memory of a task 440 -> 537 MB; with hot keys, at 1 GB of input CPU 1786 -> 1684 s, shuffle 3.92 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.64 GB, longest task 105 -> 118 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -10,7 +10,8 @@ quoting every run time from scratch the job works on "updates":
    day of minute bars), for daily bars the same over the last five daily dates (a frame
    of at most five dates);
 3. the state at each update run time is the state after the last bar it sees, carried
-   forward per interval across the ticker's update timeline;
+   forward per interval across the ticker's bars, of which only the last one that a run
+   sees on a day is kept;
 4. each update's quote is repeated for every run time until the ticker's next update.
 
 Output rows are one per (run time, quoted instrument); no step compares run times with
@@ -28,7 +29,7 @@ from pricelake.functions.numbers import round_like_python
 from pricelake.functions.times import CLOCK_FORMAT, DATE_FORMAT, ISO_UTC_FORMAT
 from pricelake.operators.quotes import DAILY, DEFAULT_LABEL, MINUTE, distinct_bars
 
-_STATE = ("bars", "high", "low", "closes", "close1", "close1_ts", "close2")
+_STATE = ("high", "low", "closes", "close1", "close1_ts", "close2")
 
 
 def _ts_literal(value: dt.datetime) -> Column:
@@ -43,30 +44,36 @@ def _first_run(bar_ts: Column, start: dt.datetime, step_seconds: int) -> Column:
 
 
 def _minute_states(bars: DataFrame) -> DataFrame:
-    """State of the minute interval after every minute bar: extremes and closes of its day."""
+    """State of the minute interval after the last bar that a run sees: extremes and closes of its day.
+
+    A run at midnight may see bars of two days and the first run those of many: one bar for each.
+    """
     day = bars.where(F.col("bar_interval") == MINUTE).withColumn("bar_date", F.to_date("bar_ts"))
-    closes = day.where(F.col("close").isNotNull()).select(
-        "ticker",
-        "bar_ts",
-        F.lag("close").over(Window.partitionBy("ticker", "bar_date").orderBy("bar_ts")).alias("prev_close"),
-    )
-    with_prev = day.join(closes, ["ticker", "bar_ts"], "left")
-    run = Window.partitionBy("ticker", "bar_date").orderBy("bar_ts").rowsBetween(Window.unboundedPreceding, 0)
+    order = Window.partitionBy("ticker", "bar_date").orderBy("bar_ts")
+    run = order.rowsBetween(Window.unboundedPreceding, 0)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    with_prev = day.withColumn("prev_close", F.last("close", ignorenulls=True).over(before))
     last = F.last(
         F.when(F.col("close").isNotNull(), F.struct("close", "bar_ts", "prev_close")), ignorenulls=True
     ).over(run)
-    return with_prev.select(
+    states = with_prev.select(
         "ticker",
         "bar_ts",
         "run_ts",
-        F.count(F.lit(1)).over(run).alias("bars"),
         F.max("high").over(run).alias("high"),
         F.min("low").over(run).alias("low"),
         F.count("close").over(run).alias("closes"),
         last.close.alias("close1"),
         last.bar_ts.alias("close1_ts"),
         last.prev_close.alias("close2"),
+        F.lead("run_ts").over(order).alias("next_run"),
     )
+    return _last_of_run(states).drop("next_run")
+
+
+def _last_of_run(bars: DataFrame) -> DataFrame:
+    """Bars whose successor is first seen by a later run, or that have none."""
+    return bars.where(~F.col("run_ts").eqNullSafe(F.col("next_run")))
 
 
 def _daily_states(bars: DataFrame) -> DataFrame:
@@ -91,7 +98,6 @@ def _daily_states(bars: DataFrame) -> DataFrame:
         "ticker",
         "bar_ts",
         "run_ts",
-        F.size(upto).cast("bigint").alias("bars"),
         F.array_max(F.transform(upto, lambda x: x["high"])).alias("high"),
         F.array_min(F.transform(upto, lambda x: x["low"])).alias("low"),
         F.size(closes).cast("bigint").alias("closes"),
@@ -101,14 +107,6 @@ def _daily_states(bars: DataFrame) -> DataFrame:
     )
 
 
-def _at_updates(states: DataFrame, prefix: str) -> DataFrame:
-    """The interval's state at each run time that sees new bars: the last bar's state."""
-    last = states.groupBy("ticker", "run_ts").agg(
-        F.max_by(F.struct(*_STATE), "bar_ts").alias("_s")
-    )
-    return last.select("ticker", "run_ts", *[F.col(f"_s.{c}").alias(f"{prefix}{c}") for c in _STATE])
-
-
 def quote_history(
     bars: DataFrame,
     catalog: DataFrame,
@@ -126,20 +124,21 @@ def quote_history(
         F.col("bar_ts") <= _ts_literal(end)
     )
     d = d.withColumn("run_ts", _first_run(F.col("bar_ts"), start, step))
-    minute = _at_updates(_minute_states(d), "m_")
-    daily = _at_updates(_daily_states(d), "d_")
-    updates = minute.join(daily, ["ticker", "run_ts"], "full")
+    state = F.struct(*_STATE)
+    minute = _minute_states(d).select("ticker", "bar_ts", "run_ts", state.alias("m"))
+    daily = _daily_states(d).select("ticker", "bar_ts", "run_ts", state.alias("d"))
 
     # Carry each interval's whole state forward (field by field would mix updates).
-    timeline = Window.partitionBy("ticker").orderBy("run_ts").rowsBetween(Window.unboundedPreceding, 0)
-
-    def carried(p: str) -> Column:
-        state = F.struct(*[F.col(f"{p}{c}").alias(c) for c in _STATE])
-        return F.last(F.when(F.col(f"{p}bars").isNotNull(), state), ignorenulls=True).over(timeline)
-
-    filled = updates.select("ticker", "run_ts", carried("m_").alias("m"), carried("d_").alias("d"))
-    next_run = F.lead("run_ts").over(Window.partitionBy("ticker").orderBy("run_ts"))
-    use_minute = F.coalesce(F.col("m.bars"), F.lit(0)) > 0
+    order = Window.partitionBy("ticker").orderBy("bar_ts")
+    timeline = order.rowsBetween(Window.unboundedPreceding, 0)
+    carried = minute.unionByName(daily, allowMissingColumns=True).select(
+        "ticker",
+        "run_ts",
+        F.last("m", ignorenulls=True).over(timeline).alias("m"),
+        F.last("d", ignorenulls=True).over(timeline).alias("d"),
+        F.lead("run_ts").over(order).alias("next_run"),
+    )
+    use_minute = F.col("m").isNotNull()
 
     def chosen(c: str) -> Column:
         return F.when(use_minute, F.col(f"m.{c}")).otherwise(F.col(f"d.{c}"))
@@ -147,10 +146,10 @@ def quote_history(
     price = chosen("close1")
     prev = F.when(F.col("d.closes") >= 2, F.col("d.close2")).when(F.col("d.closes") == 1, chosen("close2"))
     change = F.when(prev.isNull() | (prev == 0), F.lit(0.0)).otherwise((price - prev) / prev * F.lit(100.0))
-    quotes = filled.select(
+    quotes = _last_of_run(carried).select(
         "ticker",
         F.col("run_ts").alias("first_run"),
-        F.coalesce(next_run - F.expr(f"INTERVAL {step} SECONDS"), _ts_literal(end)).alias("last_run"),
+        F.coalesce(F.col("next_run") - F.expr(f"INTERVAL {step} SECONDS"), _ts_literal(end)).alias("last_run"),
         price.alias("price"),
         chosen("close1_ts").alias("price_ts"),
         F.coalesce(chosen("high"), price).alias("high"),

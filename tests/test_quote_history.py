@@ -1,7 +1,9 @@
 import datetime as dt
 import os
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import rows
 from pricelake.operators import quote_history as QH
@@ -70,3 +72,28 @@ def test_texts_are_made_before_quotes_repeat(spark, capsys):
     QH.quote_history(bars, catalog, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)).explain()
     repeated = capsys.readouterr().out.split("Generate")[0]
     assert "date_format(run_ts" in repeated and "+00:00" not in repeated and "Join" not in repeated
+
+
+def test_bars_are_shuffled_for_distinct_days_and_tickers_only(spark, capsys):
+    bars = spark.createDataFrame([], "ticker string, bar_interval string, bar_ts timestamp, high double, low double, close double")
+    catalog = spark.createDataFrame([], "ticker string, commodity_name string, commodity_group string")
+    QH.quote_history(bars, F.broadcast(catalog), dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)).explain()
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", capsys.readouterr().out))
+    distinct = "ticker, bar_interval, bar_ts"
+    assert sorted(keys) == ["ticker", "ticker", "ticker, bar_date", distinct, distinct]
+
+
+def test_history_around_midnight_and_before_the_first_run(spark):
+    # Made-up bars: some before the first run, some without a close, one at midnight, one that comes twice.
+    day = dt.datetime(2024, 1, 2)
+    times = [(-2000, 5.0), (-1500, 6.0), (-4, 7.0), (-3, None), (-1, 8.0), (0, None), (1, 9.0), (1, 9.0), (2, None), (6, 10.0), (7, 11.0)]
+    rows = [("T", "1m", day + dt.timedelta(minutes=m), None if p is None else p + 1, 1.0 + abs(m), p) for m, p in times]
+    rows += [("T", "1d", day + dt.timedelta(days=d), 20.0 + d, 3.0, 10.0 + d) for d in (-3, -1, 0)]
+    rows += [(None, "1m", day, 1.0, 1.0, 1.0), ("T", None, day, 1.0, 1.0, 1.0), ("T", "1m", None, 1.0, 1.0, 1.0)]
+    bars = spark.createDataFrame(rows, "ticker string, bar_interval string, bar_ts timestamp, high double, low double, close double")
+    catalog = spark.createDataFrame([("T", "Test", None), (None, "None", None)], "ticker string, commodity_name string, commodity_group string")
+    start, end = day - dt.timedelta(minutes=10), day + dt.timedelta(minutes=15)
+    history = QH.quote_history(bars, catalog, start, end, step_minutes=5).cache()
+    for run in range(6):
+        t = start + dt.timedelta(minutes=5 * run)
+        assert rows_of(history.where(history.run_ts == as_timestamp(t)).drop("run_ts")) == rows_of(QT.quote_snapshot(bars, catalog, as_timestamp(t))), t
